@@ -1,0 +1,41 @@
+"""Per-group state functions that run inside Python workers.
+
+Functions here are shipped to executors by value, so the workers need
+pandas and PySpark but not this package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+DAILY_SCHEMA = "fl_date date, flights long, late_flights long"
+DAILY_STATE = "flights long, late_flights long, deadline_ms long"
+
+
+def close_days(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Accumulate one flight date's counts; emit them once its deadline passes.
+
+    Input batches carry ``is_late`` (0 or 1) and ``deadline_ms`` (the date's
+    closing time as epoch milliseconds). The state holds the running counts
+    and the deadline, which is also the group's event-time timeout.
+    """
+    if state.hasTimedOut:
+        flights, late, _ = state.get
+        state.remove()
+        yield pd.DataFrame({"fl_date": [key[0]], "flights": [flights], "late_flights": [late]})
+        return
+    flights, late, deadline = state.get if state.exists else (0, 0, None)
+    for pdf in batches:
+        flights += len(pdf)
+        late += int(pdf["is_late"].sum())
+        deadline = int(pdf["deadline_ms"].iloc[0])
+    state.update((flights, late, deadline))
+    state.setTimeoutTimestamp(deadline)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,10 +16,12 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
+def duck_rows(sql: str, root: str, sources: dict[str, str] | None = None) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` with the tables of ``root`` (or the given path patterns) as views."""
     con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    paths = sources or {t: f"{root}/{t}.parquet" for t in TABLES}
+    for t, path in paths.items():
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, [tuple(r) for r in cur.fetchall()]
@@ -51,10 +53,10 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def assert_same(df, sql: str, root: str, ignore: tuple[str, ...] = ()) -> int:
+def assert_same(df, sql: str, root: str, ignore: tuple[str, ...] = (), sources: dict[str, str] | None = None) -> int:
     """Assert equal column names and equal row multisets; return the row count."""
     s_names, s_rows = spark_rows(df)
-    d_names, d_rows = duck_rows(sql, root)
+    d_names, d_rows = duck_rows(sql, root, sources)
     assert s_names == d_names, f"columns differ: {s_names} vs {d_names}"
     keep = [i for i, n in enumerate(s_names) if n not in ignore]
     s_rows = sorted((tuple(r[i] for i in keep) for r in s_rows), key=_key)
