@@ -34,6 +34,25 @@ def _checked(text: Column, parsed: Column, label: str, strict: bool) -> Column:
     return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
 
 
+def parse_guard(pairs) -> Column:
+    """One predicate that fails the job if any ``(name, text, parsed)`` triple failed.
+
+    Put it in a filter before projecting the leniently parsed values: it is
+    true for rows where every present text parsed, and raises otherwise,
+    naming the first failing column and its value. Checking all columns in
+    one predicate keeps generated code small, which is several times faster
+    than guarding each parsed column on its own.
+    """
+    pairs = list(pairs)
+    failed = [text.isNotNull() & parsed.isNull() for _, text, parsed in pairs]
+    any_failed = failed[0]
+    for f in failed[1:]:
+        any_failed = any_failed | f
+    message = F.coalesce(*[F.when(f, F.concat(F.lit(f"cannot parse {name}: '"), text, F.lit("'")))
+                           for f, (name, text, _) in zip(failed, pairs)])
+    return F.when(any_failed, F.raise_error(message)).otherwise(F.lit(True))
+
+
 def first_token(col, sep: str = ",") -> Column:
     """Text before the first ``sep``, untrimmed; text without ``sep`` stays whole.
 

@@ -21,9 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.scalars import first_token, normalize_code, parse_date, reads_as, to_int
+from contrail.functions.scalars import first_token, normalize_code, parse_date, parse_guard, reads_as, to_int
 from contrail.operators.cleaning import (
-    drop_columns,
     drop_duplicates,
     drop_null_rows,
     fence,
@@ -31,7 +30,6 @@ from contrail.operators.cleaning import (
     flag_valid,
     keep_valid,
     quarantine_invalid,
-    rename_columns,
     stack_roles,
 )
 from contrail.operators.integrity import check_primary_key, surrogate_key
@@ -40,8 +38,6 @@ from contrail.plans import tables
 from contrail.plans.schemas import (
     AIRPORTS_SCHEMA,
     DEST_ROLE,
-    DROPPED_COLUMNS,
-    LOCATION_COLUMNS,
     MEASURES,
     NON_NEGATIVE,
     ORIGIN_ROLE,
@@ -89,16 +85,26 @@ def type_flights(completed: DataFrame, strict: bool = True, keep=()) -> DataFram
 
     Dates are parsed as ``yyyy-MM-dd``; the flight number becomes integer
     text; the 13 measures become INT truncated toward zero. With ``strict``
-    an unparseable value fails the job.
+    an unparseable value fails the job; otherwise it becomes null.
+
+    Each value is parsed once, next to its text; behind a fence, one guard
+    predicate compares the two for every column. Keeping the parses out of
+    the guard keeps the generated code small enough to be compiled to
+    machine code, which makes strict typing nearly as fast as lenient.
     """
-    trimmed = drop_columns(completed, DROPPED_COLUMNS + LOCATION_COLUMNS)
-    typed = trimmed.withColumns({
-        "fl_date": parse_date("fl_date", strict=strict),
-        "op_carrier_fl_num": normalize_code("op_carrier_fl_num", strict=strict),
-        **{c: to_int(c, strict) for c in MEASURES},
-    })
-    renamed = rename_columns(typed, RENAMES)
-    return fence(renamed.select(*SILVER_COLUMNS, *keep))
+    parsed = {
+        "fl_date": parse_date("fl_date", strict=False),
+        "op_carrier_fl_num": normalize_code("op_carrier_fl_num", strict=False),
+        **{c: to_int(c, strict=False) for c in MEASURES},
+    }
+    renamed = {v: k for k, v in RENAMES.items()}
+    sources = [F.col(renamed.get(c, c)).alias(c) if c not in parsed else parsed[c].alias(c) for c in SILVER_COLUMNS]
+    texts = [F.col(c).alias(f"__text_{c}") for c in parsed] if strict else []
+    typed = fence(completed.select(*sources, *keep, *texts))
+    if not strict:
+        return typed
+    guard = parse_guard([(c, F.col(f"__text_{c}"), F.col(c)) for c in parsed])
+    return typed.filter(guard).select(*SILVER_COLUMNS, *keep)
 
 
 def typed_flights(raw: DataFrame, strict: bool = True) -> DataFrame:

@@ -24,16 +24,20 @@ class CheckFailed(RuntimeError):
     """A staged table broke a key, reference or rule check; nothing was replaced."""
 
 
-def csv_scan(spark: SparkSession, uri: str | Sequence[str], options: Mapping[str, str] | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, uri: str | Sequence[str], options: Mapping[str, str] | None = None,
+             multi_line: bool = False) -> DataFrame:
     """Read header CSV files with every column as nullable text, bound by header name.
 
     Schema inference is off, so each field stays exactly as delivered; an
-    empty field reads as null. Fields may be quoted to hold commas, quotes or
-    line breaks. Object-store credentials and endpoints (``fs.s3a.*``) come
-    from the caller's session configuration.
+    empty field reads as null. Fields may be quoted to hold commas or quotes
+    (a quote inside a quoted field is doubled). Files are split across tasks;
+    set ``multi_line`` only when quoted fields hold line breaks, since such
+    files are read whole by one task each. A malformed row fails the read.
+    Object-store credentials and endpoints (``fs.s3a.*``) come from the
+    caller's session configuration.
     """
     reader = (spark.read.option("header", "true").option("inferSchema", "false")
-              .option("multiLine", "true").option("escape", '"').option("mode", "FAILFAST"))
+              .option("multiLine", str(multi_line).lower()).option("escape", '"').option("mode", "FAILFAST"))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.csv(uri if isinstance(uri, str) else list(uri))
@@ -42,12 +46,13 @@ def csv_scan(spark: SparkSession, uri: str | Sequence[str], options: Mapping[str
 def csv_write(df: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write header CSV files that ``csv_scan`` reads back value for value.
 
-    Every field is quoted, so commas and quotes survive, and a null is written
-    as an empty unquoted field (which reads back as null).
+    Every non-empty field is quoted, so commas and quotes survive; a null or
+    an empty string is written as an empty unquoted field, which reads back
+    as null.
     """
     out = df.repartition(num_files) if num_files else df
     (out.write.mode("overwrite").option("header", "true").option("quoteAll", "true")
-     .option("escape", '"').option("emptyValue", '""').csv(path))
+     .option("escape", '"').option("emptyValue", "").option("nullValue", "").csv(path))
 
 
 def source_probe(df: DataFrame, required_cols: Sequence[str]) -> DataFrame:
@@ -123,27 +128,26 @@ def full_refresh(tables: Mapping[str, DataFrame], target: str,
 
     The replacement is per table, not atomic across tables; a run stopped in
     step 3 is repaired by rerunning, which rebuilds every table from the same
-    input. The staging folder is removed after success.
+    input. The staging folder of the run is removed afterwards.
     Returns the stored tables read back.
     """
     if not tables:
         return {}
     spark = next(iter(tables.values())).sparkSession
     staging = table_path(target, f"_staging/{run_token()}")
-    staged: dict[str, DataFrame] = {}
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(table_path(staging, name))
-        staged[name] = spark.read.parquet(table_path(staging, name))
-    if checks is not None:
-        failures = {}
-        for check_name, violations in checks(staged).items():
-            sample = violations.limit(5).collect()
-            if sample:
-                failures[check_name] = [r.asDict() for r in sample]
-        if failures:
-            raise CheckFailed(f"checks failed, no table replaced: {failures}")
-    stored = {}
-    for name in tables:
-        stored[name] = materialize_table(staged[name], target, name)
-    _hadoop_delete(spark, staging)
-    return stored
+    try:
+        staged: dict[str, DataFrame] = {}
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(table_path(staging, name))
+            staged[name] = spark.read.parquet(table_path(staging, name))
+        if checks is not None:
+            failures = {}
+            for check_name, violations in checks(staged).items():
+                sample = violations.limit(5).collect()
+                if sample:
+                    failures[check_name] = [r.asDict() for r in sample]
+            if failures:
+                raise CheckFailed(f"checks failed, no table replaced: {failures}")
+        return {name: materialize_table(staged[name], target, name) for name in tables}
+    finally:
+        _hadoop_delete(spark, staging)
