@@ -40,14 +40,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def pin(df):
-    """Materialize ``df`` with a reliable checkpoint and return the pinned copy.
+    """Materialize ``df`` once as a Parquet table in the shared checkpoint folder.
 
     Used where a plan must be evaluated exactly once (sampled range bounds,
-    iterative algorithms). The files land in the shared checkpoint folder, so
-    the result survives the loss of an executor.
+    iterative algorithms): the rows are written under the session's
+    checkpoint folder and read back, which cuts the lineage like a reliable
+    checkpoint, computes the plan a single time and stores it columnar and
+    compressed. The copy survives the loss of any executor.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/pinned/{run_token()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def run_token() -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.session import run_token
@@ -112,6 +113,21 @@ def _hadoop_delete(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def _violations(checks: Mapping[str, DataFrame], sample: int = 5) -> dict[str, list[str]]:
+    """Up to ``sample`` offending rows per named check, found in one Spark job."""
+    if not checks:
+        return {}
+    parts = [df.select(F.lit(name).alias("check"), F.to_json(F.struct(*df.columns)).alias("row")).limit(sample)
+             for name, df in checks.items()]
+    found = parts[0]
+    for p in parts[1:]:
+        found = found.unionByName(p)
+    out: dict[str, list[str]] = {}
+    for r in found.collect():
+        out.setdefault(r["check"], []).append(r["row"])
+    return out
+
+
 def full_refresh(tables: Mapping[str, DataFrame], target: str,
                  checks: Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]] | None = None,
                  ) -> dict[str, DataFrame]:
@@ -141,11 +157,7 @@ def full_refresh(tables: Mapping[str, DataFrame], target: str,
             df.write.mode("overwrite").parquet(table_path(staging, name))
             staged[name] = spark.read.parquet(table_path(staging, name))
         if checks is not None:
-            failures = {}
-            for check_name, violations in checks(staged).items():
-                sample = violations.limit(5).collect()
-                if sample:
-                    failures[check_name] = [r.asDict() for r in sample]
+            failures = _violations(checks(staged))
             if failures:
                 raise CheckFailed(f"checks failed, no table replaced: {failures}")
         return {name: materialize_table(staged[name], target, name) for name in tables}
