@@ -38,7 +38,8 @@ def csv_scan(spark: SparkSession, uri: str | Sequence[str], options: Mapping[str
     caller's session configuration.
     """
     reader = (spark.read.option("header", "true").option("inferSchema", "false")
-              .option("multiLine", str(multi_line).lower()).option("escape", '"').option("mode", "FAILFAST"))
+              .option("multiLine", str(multi_line).lower()).option("escape", '"').option("mode", "FAILFAST")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.csv(uri if isinstance(uri, str) else list(uri))
@@ -47,13 +48,15 @@ def csv_scan(spark: SparkSession, uri: str | Sequence[str], options: Mapping[str
 def csv_write(df: DataFrame, path: str, num_files: int | None = None) -> None:
     """Write header CSV files that ``csv_scan`` reads back value for value.
 
-    Every non-empty field is quoted, so commas and quotes survive; a null or
+    Every non-empty field is quoted and written untrimmed, so commas, quotes
+    and padding survive; a null or
     an empty string is written as an empty unquoted field, which reads back
     as null.
     """
     out = df.repartition(num_files) if num_files else df
     (out.write.mode("overwrite").option("header", "true").option("quoteAll", "true")
-     .option("escape", '"').option("emptyValue", "").option("nullValue", "").csv(path))
+     .option("escape", '"').option("emptyValue", "").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def source_probe(df: DataFrame, required_cols: Sequence[str]) -> DataFrame:
