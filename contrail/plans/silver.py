@@ -130,9 +130,15 @@ def assign_ids(valid: DataFrame) -> DataFrame:
 
 
 def silver_table(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """The cleaned fact table with dense, repeatable ids."""
-    valid, _ = split_clean(raw, strict)
-    return assign_ids(valid)
+    """The cleaned fact table with dense, repeatable ids.
+
+    Validity depends only on the 18 columns, so valid rows are picked before
+    de-duplication, and the de-duplication runs inside the range partitions
+    that number the rows (one shuffle of the facts).
+    """
+    typed = type_flights(completed_flights(raw), strict)
+    valid = keep_valid(flag_valid(drop_null_rows(typed, SILVER_COLUMNS), NON_NEGATIVE))
+    return conform_table(surrogate_key(valid, SILVER_COLUMNS, "id", distinct_on=SILVER_COLUMNS), SILVER_SCHEMA)
 
 
 def rejected_flights(raw: DataFrame, strict: bool = True) -> DataFrame:
