@@ -33,6 +33,7 @@ from contrail.operators.cleaning import drop_duplicates, drop_null_rows, flag_va
 from contrail.plans.schemas import DEST_ROLE, NON_NEGATIVE, ORIGIN_ROLE, RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS
 from contrail.plans import silver as _silver
 from contrail.plans.silver import completed_flights, type_flights
+from contrail import __version__
 from contrail.session import source_tag, warehouse_dir
 from contrail.streaming.state import DAILY_SCHEMA, DAILY_STATE, close_days
 
@@ -75,8 +76,12 @@ def stream_root(spark: SparkSession) -> str:
 
 
 def locations(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    """``(checkpoint, target)`` folders for one streaming job over one source."""
-    tag = source_tag(source)
+    """``(checkpoint, target)`` folders for one streaming job over one source.
+
+    The library version is part of the name, so a changed query never
+    resumes from a checkpoint written by an earlier version of itself.
+    """
+    tag = f"{source_tag(source)}-v{__version__}"
     return f"{stream_root(spark)}/{name}/{tag}", f"{warehouse_dir(spark)}/contrail_streams/{name}/{tag}"
 
 
