@@ -146,6 +146,21 @@ def rejected_flights(raw: DataFrame, strict: bool = True) -> DataFrame:
     return split_clean(raw, strict)[1]
 
 
+def rejection_breakdown(raw: DataFrame) -> DataFrame:
+    """Per non-negative measure, how many quarantined flights have it below 0.
+
+    A flight breaking the rule in two measures counts under both; the share
+    is of all quarantined flights. One pass over the quarantine.
+    """
+    rejected = rejected_flights(raw)
+    agg = rejected.agg(F.count(F.lit(1)).alias("__all"),
+                       *[F.count_if(F.col(c) < 0).alias(f"__n{i}") for i, c in enumerate(NON_NEGATIVE)])
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").cast("bigint").alias("rejected_rows"),
+                              F.try_divide(F.col(f"__n{i}"), F.col("__all")).alias("share"))
+                     for i, c in enumerate(NON_NEGATIVE)])
+    return agg.select(F.inline(rows))
+
+
 def stage_counts(raw: DataFrame) -> DataFrame:
     """Row counts at each cleaning stage, for data-quality monitoring.
 
@@ -315,6 +330,10 @@ def run_raw_source_probe(spark: SparkSession, root: str) -> DataFrame:
     return probe_report(tables.flight_rows(spark, root))
 
 
+def run_rejected_rule_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return rejection_breakdown(tables.flight_rows(spark, root))
+
+
 def run_cancellation_rates(spark: SparkSession, root: str) -> DataFrame:
     return status_rates(tables.flight_rows(spark, root))
 
@@ -433,3 +452,9 @@ SELECT coalesce(rc.id, d.id) AS id,
 FROM rc FULL OUTER JOIN airport_dim d ON rc.id = d.id
 WHERE coalesce(rc.id, d.id) NOT IN (SELECT id FROM eq)
 """
+
+REJECTED_RULE_BREAKDOWN_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} < 0) AS BIGINT) AS rejected_rows, "
+    f"count(*) FILTER (WHERE {c} < 0) / count(*) AS share FROM ({REJECTED_FLIGHTS_SQL})"
+    for c in NON_NEGATIVE
+)

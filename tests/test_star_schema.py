@@ -18,6 +18,7 @@ CASES = {
     "raw_null_profile": (silver.run_raw_null_profile, silver.RAW_NULL_PROFILE_SQL),
     "cancellation_rates": (silver.run_cancellation_rates, silver.CANCELLATION_RATES_SQL),
     "airport_dim_reconciliation": (silver.run_airport_dim_reconciliation, silver.AIRPORT_DIM_RECONCILIATION_SQL),
+    "rejected_rule_breakdown": (silver.run_rejected_rule_breakdown, silver.REJECTED_RULE_BREAKDOWN_SQL),
     "top_airports": (gold.run_top_airports, gold.TOP_AIRPORTS_SQL),
     "top_airports_ordered": (gold.run_top_airports_ordered, gold.TOP_AIRPORTS_ORDERED_SQL),
     "top5_airports_flights": (gold.run_top5_airports_flights, gold.TOP5_AIRPORTS_FLIGHTS_SQL),
