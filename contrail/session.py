@@ -54,6 +54,17 @@ def pin(df):
     return spark.read.parquet(path)
 
 
+def checkpoint_small(df):
+    """Reliable checkpoint for state whose size is bounded (per airport or route).
+
+    Spark evaluates the plan once to count it and once to write it, which is
+    cheaper than a table write for such small state; the files go to the
+    shared checkpoint folder.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_token() -> str:
     """A fresh identifier for files that one run creates and may remove."""
     return uuid.uuid4().hex[:16]
