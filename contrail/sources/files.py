@@ -100,6 +100,20 @@ def conform_table(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*schema.names).to(schema)
 
 
+def ensure_table(spark: SparkSession, name: str, schema: T.StructType, path: str | None = None) -> DataFrame:
+    """Create the catalog namespace and a Parquet table ``name`` if absent.
+
+    ``name`` may be qualified (``namespace.table``); ``path`` places the
+    table's files (an external table) instead of the warehouse default.
+    Returns the table.
+    """
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    return spark.table(name)
+
+
 def materialize_table(df: DataFrame, root: str, name: str) -> DataFrame:
     """Store ``df`` as table ``name`` under ``root``, replacing it; return the stored copy."""
     spark = df.sparkSession

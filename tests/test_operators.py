@@ -119,3 +119,13 @@ def test_top_k_keys_are_broadcast(spark, data_dir):
     dims = tables.airport_dim(spark, f"{data_dir}/sf0.001")
     plan = _plan(gold.top5_airports_flights(facts, gold.top_airports(facts, dims)))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_ensure_table_creates_namespace_once(spark):
+    from contrail.plans.schemas import AIRPORTS_SCHEMA
+    from contrail.sources.files import ensure_table
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/airports"
+    first = ensure_table(spark, "contrail_check.airports_table", AIRPORTS_SCHEMA, path)
+    again = ensure_table(spark, "contrail_check.airports_table", AIRPORTS_SCHEMA, path)
+    assert first.schema == again.schema and first.count() == 0
