@@ -129,3 +129,27 @@ def test_ensure_table_creates_namespace_once(spark):
     first = ensure_table(spark, "contrail_check.airports_table", AIRPORTS_SCHEMA, path)
     again = ensure_table(spark, "contrail_check.airports_table", AIRPORTS_SCHEMA, path)
     assert first.schema == again.schema and first.count() == 0
+
+
+def test_scans_are_pruned_and_filtered(spark, data_dir):
+    from contrail.plans import reports
+
+    plan = _plan(reports.run_late_share_per_origin(spark, f"{data_dir}/sf0.001"))
+    assert "ReadSchema: struct<origin_airport_id:string,dep_delay:int>" in plan
+    assert "PushedFilters: [IsNotNull(origin_airport_id)]" in plan
+
+
+def test_dimension_joins_broadcast_by_measured_size(spark, data_dir):
+    from contrail.plans import checks, reports
+
+    root = f"{data_dir}/sf0.001"
+    for df in (reports.run_state_traffic(spark, root), checks.run_fact_foreign_key_violations(spark, root),
+               reports.run_best_airline_per_airport(spark, root)):
+        assert "BroadcastHashJoin" in _plan(df)
+
+
+def test_fact_paths_never_funnel_into_one_partition(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for df in (gold.run_top_airports(spark, root), gold.run_flights_late_binary(spark, root),
+               gold.run_top5_airports_flights(spark, root), silver.run_raw_redeliveries(spark, root)):
+        assert "SinglePartition" not in _plan(df)
