@@ -458,3 +458,8 @@ REJECTED_RULE_BREAKDOWN_SQL = "\nUNION ALL ".join(
     f"count(*) FILTER (WHERE {c} < 0) / count(*) AS share FROM ({REJECTED_FLIGHTS_SQL})"
     for c in NON_NEGATIVE
 )
+
+RAW_SOURCE_PROBE_SQL = (
+    "SELECT c.column_name, c.column_name IN (SELECT column_name FROM (DESCRIBE flight_rows)) AS present "
+    "FROM (SELECT unnest([" + ", ".join(f"'{c}'" for c in RAW_COLUMNS) + "]) AS column_name) c"
+)

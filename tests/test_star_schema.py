@@ -16,6 +16,7 @@ CASES = {
     "airport_key_violations": (silver.run_airport_key_violations, silver.AIRPORT_KEY_VIOLATIONS_SQL),
     "raw_redeliveries": (silver.run_raw_redeliveries, silver.RAW_REDELIVERIES_SQL),
     "raw_null_profile": (silver.run_raw_null_profile, silver.RAW_NULL_PROFILE_SQL),
+    "raw_source_probe": (silver.run_raw_source_probe, silver.RAW_SOURCE_PROBE_SQL),
     "cancellation_rates": (silver.run_cancellation_rates, silver.CANCELLATION_RATES_SQL),
     "airport_dim_reconciliation": (silver.run_airport_dim_reconciliation, silver.AIRPORT_DIM_RECONCILIATION_SQL),
     "rejected_rule_breakdown": (silver.run_rejected_rule_breakdown, silver.REJECTED_RULE_BREAKDOWN_SQL),
