@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators.graph import bfs_levels, connected_components, nodes_of, pagerank
+from contrail.operators.graph import bfs_levels, connected_components, pagerank
 from contrail.operators.relational import top_k
 from contrail.plans import tables
 
