@@ -60,7 +60,10 @@ def raw_stream(spark: SparkSession, folder: str, pattern: str | None = None, fmt
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
-        reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+        # The same reading rules as the batch CSV reader: header names, text
+        # kept untrimmed, doubled quotes inside quoted fields.
+        reader = (reader.option("header", "true").option("escape", '"').option("mode", "FAILFAST")
+                  .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     return reader.format(fmt).load(folder)
 
 

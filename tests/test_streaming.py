@@ -84,3 +84,18 @@ def test_silver_stream_has_no_duplicates(spark, landing):
         q.awaitTermination()
     out = st.read_batches(spark, f"{run}/t/silver_flights")
     assert out.count() == out.distinct().count() > 0
+
+
+def test_silver_stream_from_csv_files(spark, data_dir):
+    from contrail.sources.files import csv_write
+
+    root = f"{data_dir}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landing"
+    csv_write(spark.read.parquet(f"{root}/flight_rows.parquet"), folder, num_files=3)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = st.raw_stream(spark, folder, pattern="*.csv", fmt="csv", max_files_per_trigger=1)
+    q = st.start_silver_ingest(raw, f"{run}/t", f"{run}/c")
+    q.awaitTermination()
+    assert q.exception() is None
+    out = st.read_batches(spark, f"{run}/t/silver_flights")
+    assert_same(out, st.STREAM_INGEST_SILVER_SQL, root)
