@@ -60,9 +60,13 @@ def raw_stream(spark: SparkSession, folder: str, pattern: str | None = None, fmt
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
-        # The same reading rules as the batch CSV reader: header names, text
-        # kept untrimmed, doubled quotes inside quoted fields.
-        reader = (reader.option("header", "true").option("escape", '"').option("mode", "FAILFAST")
+        # The same reading rules as the batch CSV reader: text kept untrimmed,
+        # doubled quotes inside quoted fields. A stream needs a fixed schema,
+        # which binds CSV columns by position; checking each file's header
+        # against it makes a file with another column order fail instead of
+        # shifting values between columns.
+        reader = (reader.option("header", "true").option("enforceSchema", "false")
+                  .option("escape", '"').option("mode", "FAILFAST")
                   .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     return reader.format(fmt).load(folder)
 
