@@ -153,3 +153,27 @@ def test_fact_paths_never_funnel_into_one_partition(spark, data_dir):
     for df in (gold.run_top_airports(spark, root), gold.run_flights_late_binary(spark, root),
                gold.run_top5_airports_flights(spark, root), silver.run_raw_redeliveries(spark, root)):
         assert "SinglePartition" not in _plan(df)
+
+
+def test_surrogate_key_with_repeats_and_distinct_on(spark):
+    rows = [(i % 13, f"v{i % 5}") for i in range(400)]
+    df = spark.createDataFrame(rows, "a int, b string")
+    numbered = surrogate_key(df, ["a", "b"], distinct_on=["a", "b"], num_partitions=6)
+    got = [(r.id, r.a, r.b) for r in numbered.orderBy("id").collect()]
+    expected = sorted(set(rows))
+    assert [(a, b) for _, a, b in got] == expected
+    assert [i for i, _, _ in got] == list(range(1, len(expected) + 1))
+
+
+def test_truncation_matches_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(st.floats(min_value=-1e6, max_value=1e6, allow_nan=False), min_size=1, max_size=40))
+    def check(values):
+        text = [repr(v) for v in values]
+        got = [r[0] for r in one_col(spark, text).select(to_int("s")).collect()]
+        assert got == [int(v) for v in values]
+
+    check()
