@@ -70,3 +70,21 @@ def test_jdbc_load_round_trip(spark):
     assert first.count() == 10
     again = jobs.silver_jdbc_load(raw, url)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+
+
+def test_scheduled_entry_point_reads_locations_from_configuration(spark, capsys):
+    from contrail.sources.files import csv_write
+
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landing"
+    csv_write(raw_frame(spark), source, num_files=2)
+    target = fresh_target()
+    spark.conf.set("spark.contrail.source", source)
+    spark.conf.set("spark.contrail.target", target)
+    try:
+        jobs.main([])
+    finally:
+        spark.conf.unset("spark.contrail.source")
+        spark.conf.unset("spark.contrail.target")
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert printed["silver_table"] == "10" and printed["airports_table"] == "8"
+    assert stored_rows(spark, target, "top_airports")
