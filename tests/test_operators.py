@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.functions.scalars import concat_label, first_token, normalize_code, parse_date, threshold_flag, to_int
-from contrail.operators.cleaning import filter_completed, flag_valid, quarantine_invalid
+from contrail.operators.cleaning import drop_duplicates, filter_completed, flag_valid, quarantine_invalid
 from contrail.operators.integrity import check_foreign_key, check_primary_key, check_rule, surrogate_key
 from contrail.plans import gold, silver, tables
 from contrail.sources.files import csv_scan, csv_write
@@ -155,10 +155,11 @@ def test_fact_paths_never_funnel_into_one_partition(spark, data_dir):
         assert "SinglePartition" not in _plan(df)
 
 
-def test_surrogate_key_with_repeats_and_distinct_on(spark):
-    rows = [(i % 13, f"v{i % 5}") for i in range(400)]
+def test_surrogate_key_after_removing_repeats(spark):
+    # Half of the rows are copies of one row: a hot group of repeats.
+    rows = [(i % 13, f"v{i % 5}") for i in range(400)] + [(0, "v0")] * 400
     df = spark.createDataFrame(rows, "a int, b string")
-    numbered = surrogate_key(df, ["a", "b"], distinct_on=["a", "b"], num_partitions=6)
+    numbered = surrogate_key(drop_duplicates(df), ["a", "b"], num_partitions=6)
     got = [(r.id, r.a, r.b) for r in numbered.orderBy("id").collect()]
     expected = sorted(set(rows))
     assert [(a, b) for _, a, b in got] == expected
