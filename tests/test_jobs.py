@@ -88,3 +88,16 @@ def test_scheduled_entry_point_reads_locations_from_configuration(spark, capsys)
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert printed["silver_table"] == "10" and printed["airports_table"] == "8"
     assert stored_rows(spark, target, "top_airports")
+
+
+def test_ingest_refuses_odd_rows_exactly_when_key_check_finds_violations(spark, data_dir):
+    from contrail.plans import silver, tables
+
+    root = f"{data_dir}/odd"
+    violations = silver.run_airport_key_violations(spark, root).collect()
+    assert violations
+    target = fresh_target()
+    with pytest.raises(CheckFailed, match="airport primary key"):
+        jobs.flight_ingest(tables.flight_rows(spark, root), target)
+    import os
+    assert not os.path.exists(f"{target}/silver_table")
