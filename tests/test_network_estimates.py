@@ -106,3 +106,42 @@ def test_classifier_reports_both_splits(spark, data_dir):
     assert 0.15 * total < out["test"].flights < 0.25 * total
     for r in out.values():
         assert 0.0 <= r.accuracy <= 1.0 and 0.0 <= r.area_under_roc <= 1.0
+
+
+def test_components_and_levels_on_built_graph(spark):
+    from collections import deque
+
+    from contrail.operators.graph import bfs_levels, connected_components
+
+    # A made-up graph: a cycle, a self-loop, a one-way chain and isolated nodes.
+    edges = [("A", "B"), ("B", "C"), ("C", "A"), ("C", "D"), ("D", "D"), ("E", "F"), ("F", "G"), ("H", "E")]
+    nodes = sorted({x for e in edges for x in e} | {"Z", "Y"})
+    e_df = spark.createDataFrame(edges, "src string, dst string")
+    n_df = spark.createDataFrame([(x,) for x in nodes], "node string")
+
+    undirected = {n: set() for n in nodes}
+    for a, b in edges:
+        undirected[a].add(b)
+        undirected[b].add(a)
+
+    def component(start):
+        seen, todo = {start}, [start]
+        while todo:
+            for nxt in undirected[todo.pop()]:
+                if nxt not in seen:
+                    seen.add(nxt)
+                    todo.append(nxt)
+        return min(seen)
+
+    got = {r.node: r.component for r in connected_components(e_df, n_df).collect()}
+    assert got == {n: component(n) for n in nodes}
+
+    hops, queue = {"E": 0}, deque(["E"])
+    while queue:
+        cur = queue.popleft()
+        for a, b in edges:
+            if a == cur and b not in hops:
+                hops[b] = hops[cur] + 1
+                queue.append(b)
+    start = spark.createDataFrame([("E",)], "node string")
+    assert {r.node: r.hops for r in bfs_levels(e_df, start).collect()} == hops
