@@ -129,10 +129,10 @@ def concat_label(*cols, sep: str = ", ") -> Column:
     return F.concat(*parts)
 
 
-def reads_as(col, number: float) -> Column:
+def reads_as(col, number: float, strict: bool = True) -> Column:
     """True when the text parses to ``number`` (``"0"`` and ``"0.0"`` both read as 0).
 
     Null text gives null, which a filter treats as false. Non-numeric text
-    fails the job.
+    fails the job, or with ``strict=False`` reads as null.
     """
-    return parse_number(col) == F.lit(float(number))
+    return parse_number(col, strict) == F.lit(float(number))

@@ -18,14 +18,13 @@ from contrail.functions.scalars import reads_as
 FLAG = "is_valid"
 
 
-def filter_completed(df: DataFrame, flag_cols: Sequence[str]) -> DataFrame:
+def filter_completed(df: DataFrame, flag_cols: Sequence[str], strict: bool = True) -> DataFrame:
     """Keep rows where every status flag reads as the number 0.
 
     ``"0"`` and ``"0.0"`` both pass; a null flag drops the row; text that is
-    not a number fails the job. Spark pushes the not-null part of the
-    predicate into the scan.
+    not a number fails the job (with ``strict=False`` it drops the row).
     """
-    cond = reduce(lambda a, b: a & b, [reads_as(c, 0) for c in flag_cols])
+    cond = reduce(lambda a, b: a & b, [reads_as(c, 0, strict) for c in flag_cols])
     return df.filter(cond)
 
 

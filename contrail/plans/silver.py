@@ -56,9 +56,9 @@ from contrail.sources.files import conform_table, source_probe
 # Building blocks
 # --------------------------------------------------------------------------
 
-def completed_flights(raw: DataFrame) -> DataFrame:
+def completed_flights(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Raw rows of flights that were neither cancelled nor diverted."""
-    return filter_completed(raw, STATUS_FLAGS)
+    return filter_completed(raw, STATUS_FLAGS, strict)
 
 
 def airport_roles(completed: DataFrame, code: str = "id", label: str = "city", state: str = "state") -> DataFrame:
@@ -68,14 +68,14 @@ def airport_roles(completed: DataFrame, code: str = "id", label: str = "city", s
     return stack_roles(completed, [origin, dest])
 
 
-def airports_table(raw: DataFrame) -> DataFrame:
+def airports_table(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Airport dimension: one row per distinct ``(id, city, state)`` of completed flights.
 
     ``city`` is the city label up to its first comma, which drops the state
     suffix; it is shortened before rows are made distinct. Rows dropped later
     for nulls or failed validation still contribute their airports.
     """
-    roles = airport_roles(completed_flights(raw))
+    roles = airport_roles(completed_flights(raw, strict))
     shortened = roles.withColumn("city", first_token("city"))
     return conform_table(shortened.distinct(), AIRPORTS_SCHEMA)
 
@@ -109,7 +109,7 @@ def type_flights(completed: DataFrame, strict: bool = True, keep=()) -> DataFram
 
 def typed_flights(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Completed flights typed to the 18 columns, repeats and nulls kept."""
-    return conform_table(type_flights(completed_flights(raw), strict), TYPED_SCHEMA)
+    return conform_table(type_flights(completed_flights(raw, strict), strict), TYPED_SCHEMA)
 
 
 def split_clean(raw: DataFrame, strict: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -118,7 +118,7 @@ def split_clean(raw: DataFrame, strict: bool = True) -> tuple[DataFrame, DataFra
     The two halves are disjoint and together hold every distinct non-null
     completed row. ``rejected`` keeps its ``is_valid`` flag (always false).
     """
-    typed = type_flights(completed_flights(raw), strict)
+    typed = type_flights(completed_flights(raw, strict), strict)
     distinct = drop_duplicates(drop_null_rows(typed, SILVER_COLUMNS), SILVER_COLUMNS)
     flagged = flag_valid(distinct, NON_NEGATIVE)
     return keep_valid(flagged), conform_table(quarantine_invalid(flagged), REJECTED_SCHEMA)

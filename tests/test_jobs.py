@@ -101,3 +101,10 @@ def test_ingest_refuses_odd_rows_exactly_when_key_check_finds_violations(spark,
         jobs.flight_ingest(tables.flight_rows(spark, root), target)
     import os
     assert not os.path.exists(f"{target}/silver_table")
+
+
+def test_lenient_ingest_drops_unparseable_rows(spark):
+    bad = list(GOLDEN) + [("C9", "901.0", "AAA", "BBB", "abc", {}), ("C9", "902.0", "QQQ", "BBB", "1.0", {"cancelled": "?"})]
+    stored = jobs.flight_ingest(raw_frame(spark, bad), fresh_target(), strict=False)
+    assert stored["silver_table"].count() == 10
+    assert "QQQ" not in {r.id for r in stored["airports_table"].collect()}

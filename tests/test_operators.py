@@ -178,3 +178,10 @@ def test_truncation_matches_python(spark):
         assert got == [int(v) for v in values]
 
     check()
+
+
+def test_lenient_status_flags_drop_unreadable_rows(spark):
+    df = spark.createDataFrame([("0", "0"), ("x", "0"), ("0", "0.0")], "cancelled string, diverted string")
+    assert filter_completed(df, ["cancelled", "diverted"], strict=False).count() == 2
+    with pytest.raises(Exception, match="cannot parse cancelled"):
+        filter_completed(df, ["cancelled", "diverted"]).collect()
