@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +35,7 @@ from contrail.plans.schemas import DEST_ROLE, NON_NEGATIVE, ORIGIN_ROLE, RAW_COL
 from contrail.plans import silver as _silver
 from contrail.plans.silver import completed_flights, type_flights
 from contrail import __version__
-from contrail.session import source_tag, warehouse_dir
+from contrail.session import run_token, source_tag, warehouse_dir
 from contrail.streaming.state import DAILY_SCHEMA, DAILY_STATE, close_days
 
 # Days after the midnight starting a flight date during which its rows still count.
@@ -85,11 +86,20 @@ def stream_root(spark: SparkSession) -> str:
 def locations(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
     """``(checkpoint, target)`` folders for one streaming job over one source.
 
-    The library version is part of the name, so a changed query never
+    The target folder records the name of the checkpoint that feeds it, so a
+    rerun resumes from that checkpoint, while a new or emptied target starts
+    a new checkpoint instead of resuming one whose output is gone. The
+    library version is part of the target name, so a changed query never
     resumes from a checkpoint written by an earlier version of itself.
     """
-    tag = f"{source_tag(source)}-v{__version__}"
-    return f"{stream_root(spark)}/{name}/{tag}", f"{warehouse_dir(spark)}/contrail_streams/{name}/{tag}"
+    target = f"{warehouse_dir(spark)}/contrail_streams/{name}/{source_tag(source)}-v{__version__}"
+    marker = f"{target}/_checkpoint_name"
+    try:
+        token = spark.read.text(marker).first()[0]
+    except AnalysisException:
+        token = run_token()
+        spark.createDataFrame([(token,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    return f"{stream_root(spark)}/{name}/{token}", target
 
 
 def _start(df: DataFrame, checkpoint: str, mode: str, sink: Callable[[DataFrame, int], None],

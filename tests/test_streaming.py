@@ -99,3 +99,10 @@ def test_silver_stream_from_csv_files(spark, data_dir):
     assert q.exception() is None
     out = st.read_batches(spark, f"{run}/t/silver_flights")
     assert_same(out, st.STREAM_INGEST_SILVER_SQL, root)
+
+
+def test_runner_resumes_its_own_checkpoint(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    first = sorted(map(tuple, st.run_stream_departure_counts(spark, root).collect()))
+    second = sorted(map(tuple, st.run_stream_departure_counts(spark, root).collect()))
+    assert first == second and first
