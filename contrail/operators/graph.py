@@ -80,21 +80,23 @@ def pagerank(weighted: DataFrame, nodes: DataFrame, damping: float = 0.85, tol:
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
     out = weighted.groupBy("src").agg(F.sum("weight").alias("out"))
     transition = pin(weighted.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")))
-    has_out = pin(out.select(F.col("src").alias("node")))
-    ranks = pin(nodes.select("node", F.lit(1.0 / n).alias("score")))
-    dangling = ranks.join(has_out, "node", "left_anti").agg(F.sum("score")).first()[0] or 0.0
+    # Each node carries whether it has outgoing weight, so one join per round
+    # yields both the change and the dangling mass.
+    flagged = pin(nodes.join(out.select(F.col("src").alias("node"), F.lit(False).alias("__d")), "node", "left")
+                  .select("node", F.coalesce(F.col("__d"), F.lit(True)).alias("dangling")))
+    ranks = pin(flagged.withColumn("score", F.lit(1.0 / n)))
+    dangling = ranks.filter(F.col("dangling")).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
         flow = transition.join(ranks, transition["src"] == ranks["node"]) \
             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
         base = (1.0 - damping) / n + damping * dangling / n
-        updated = pin(nodes.join(flow, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score")))
-        stats = updated.alias("n").join(ranks.alias("o"), "node").join(has_out.withColumn("__out", F.lit(True)),
-                                                                          "node", "left").agg(
+        updated = pin(flagged.join(flow, "node", "left").select(
+            "node", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score")))
+        stats = updated.alias("n").join(ranks.alias("o"), "node").agg(
             F.sum(F.abs(F.col("n.score") - F.col("o.score"))).alias("delta"),
-            F.sum(F.when(F.col("__out").isNull(), F.col("n.score"))).alias("dangling")).first()
+            F.sum(F.when(F.col("n.dangling"), F.col("n.score"))).alias("dangling")).first()
         ranks = updated
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
-    return ranks
+    return ranks.select("node", "score")
