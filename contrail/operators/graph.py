@@ -66,13 +66,15 @@ def bfs_levels(edges: DataFrame, start: DataFrame, max_rounds: int = 10_000) ->
 
 
 def pagerank(weighted: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 1_000) -> DataFrame:
+             max_rounds: int = 1_000, checkpoint_every: int = 5) -> DataFrame:
     """Stationary PageRank with weighted edges and redistributed dangling mass.
 
     ``weighted`` holds ``(src, dst, weight)``; ``nodes`` holds ``node``.
     score(v) = (1 - d) / N + d * (sum over u of score(u) * w(u, v) / out(u)
     + dangling / N), where dangling is the score on nodes without outgoing
-    weight. Iterates until the L1 change falls below ``tol``. Returns
+    weight. Iterates until the L1 change falls below ``tol``. Each round's
+    ranks are cached and reliably checkpointed every ``checkpoint_every``
+    rounds, so lineage never spans more than that many rounds. Returns
     ``(node, score)``.
     """
     n = nodes.count()
@@ -86,15 +88,17 @@ def pagerank(weighted: DataFrame, nodes: DataFrame, damping: float = 0.85, tol:
                   .select("node", F.coalesce(F.col("__d"), F.lit(True)).alias("dangling")))
     ranks = pin(flagged.withColumn("score", F.lit(1.0 / n)))
     dangling = ranks.filter(F.col("dangling")).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         flow = transition.join(ranks, transition["src"] == ranks["node"]) \
             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
         base = (1.0 - damping) / n + damping * dangling / n
-        updated = pin(flagged.join(flow, "node", "left").select(
-            "node", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score")))
+        updated = flagged.join(flow, "node", "left").select(
+            "node", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"))
+        updated = pin(updated) if round_no % checkpoint_every == 0 else updated.persist()
         stats = updated.alias("n").join(ranks.alias("o"), "node").agg(
             F.sum(F.abs(F.col("n.score") - F.col("o.score"))).alias("delta"),
             F.sum(F.when(F.col("n.dangling"), F.col("n.score"))).alias("dangling")).first()
+        ranks.unpersist()
         ranks = updated
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
