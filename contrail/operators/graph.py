@@ -1,9 +1,9 @@
 """Iterative graph algorithms over edge DataFrames.
 
 Each iteration is one join of the current per-node state with the edges and
-one aggregation; the state is pinned with a reliable checkpoint every round,
-so lineage stays short and a lost executor costs one round, not the whole
-computation. The number of rounds is the graph's diameter (components,
+one aggregation; the state is cached every round and reliably checkpointed
+every few rounds, so lineage stays short and a lost executor costs a few
+rounds, not the whole computation. The number of rounds is the graph's diameter (components,
 hops) or what convergence needs (PageRank); nothing is collected except one
 number per round to decide whether to stop.
 """
@@ -16,13 +16,19 @@ from pyspark.sql import functions as F
 from contrail.session import checkpoint_small as pin
 
 
+def _keep(df: DataFrame, round_no: int, every: int) -> DataFrame:
+    """Cache a round's state; every ``every`` rounds, checkpoint it reliably instead."""
+    return pin(df) if round_no % every == 0 else df.persist()
+
+
 def nodes_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Distinct node ids appearing on either end of an edge."""
     ends = edges.select(F.inline(F.array(F.struct(F.col(src).alias("node")), F.struct(F.col(dst).alias("node")))))
     return ends.distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 10_000,
+                         checkpoint_every: int = 5) -> DataFrame:
     """Label every node with the smallest node id of its undirected component.
 
     Minimum-label propagation: each round, every node takes the smallest
@@ -35,17 +41,20 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     both = pin(both)
     nodes = nodes if nodes is not None else nodes_of(edges)
     labels = pin(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         offered = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        updated = pin(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
+        updated = _keep(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")),
+                        round_no, checkpoint_every)
         changed = updated.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label"))
+        done = changed.isEmpty()
+        labels.unpersist()
         labels = updated
-        if changed.isEmpty():
+        if done:
             break
     return labels.select("node", F.col("label").alias("component"))
 
 
-def bfs_levels(edges: DataFrame, start: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def bfs_levels(edges: DataFrame, start: DataFrame, max_rounds: int = 10_000, checkpoint_every: int = 5) -> DataFrame:
     """Fewest directed edges from a start node to every reachable node.
 
     ``start`` holds one row with column ``node``. Returns ``(node, hops)``,
@@ -57,10 +66,10 @@ def bfs_levels(edges: DataFrame, start: DataFrame, max_rounds: int = 10_000) ->
     frontier = reached
     for level in range(1, max_rounds + 1):
         step = frontier.join(links, frontier["node"] == links["src"]).select(F.col("dst").alias("node")).distinct()
-        fresh = pin(step.join(reached, "node", "left_anti").withColumn("hops", F.lit(level)))
+        fresh = step.join(reached, "node", "left_anti").withColumn("hops", F.lit(level)).persist()
         if fresh.isEmpty():
             break
-        reached = pin(reached.unionByName(fresh))
+        reached = _keep(reached.unionByName(fresh), level, checkpoint_every)
         frontier = fresh
     return reached
 
