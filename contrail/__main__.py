@@ -20,12 +20,13 @@ MODULES = [silver, gold, reports, checks, jobs, network, estimates, learning, st
 
 
 def available() -> dict:
-    """Report name -> runner, found by the ``run_`` prefix."""
+    """Report name -> runner: the ``run_`` functions each module defines itself."""
     out = {}
     for module in MODULES:
         for attr in dir(module):
-            if attr.startswith("run_"):
-                out[attr.removeprefix("run_")] = getattr(module, attr)
+            fn = getattr(module, attr)
+            if attr.startswith("run_") and callable(fn) and getattr(fn, "__module__", None) == module.__name__:
+                out[attr.removeprefix("run_")] = fn
     return out
 
 
