@@ -108,3 +108,18 @@ def test_lenient_ingest_drops_unparseable_rows(spark):
     stored = jobs.flight_ingest(raw_frame(spark, bad), fresh_target(), strict=False)
     assert stored["silver_table"].count() == 10
     assert "QQQ" not in {r.id for r in stored["airports_table"].collect()}
+
+
+def test_missing_source_fails_before_any_write(spark):
+    import os
+
+    target = fresh_target()
+    spark.conf.set("spark.contrail.source", tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/absent")
+    spark.conf.set("spark.contrail.target", target)
+    try:
+        with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+            jobs.main([])
+    finally:
+        spark.conf.unset("spark.contrail.source")
+        spark.conf.unset("spark.contrail.target")
+    assert not os.path.exists(target)
