@@ -123,3 +123,11 @@ def test_missing_source_fails_before_any_write(spark):
         spark.conf.unset("spark.contrail.source")
         spark.conf.unset("spark.contrail.target")
     assert not os.path.exists(target)
+
+
+def test_all_cancelled_gives_empty_tables_with_schemas(spark):
+    rows = [(c, n, o, d, dep, {**extra, "cancelled": "1"}) for c, n, o, d, dep, extra in GOLDEN]
+    target = fresh_target()
+    counts = {r.table_name: r.rows for r in jobs.daily_refresh(raw_frame(spark, rows), target).collect()}
+    assert set(counts) == set(jobs.ALL_TABLES) and set(counts.values()) == {0}
+    assert spark.read.parquet(f"{target}/silver_table").columns[0] == "id"
