@@ -185,3 +185,13 @@ def test_lenient_status_flags_drop_unreadable_rows(spark):
     assert filter_completed(df, ["cancelled", "diverted"], strict=False).count() == 2
     with pytest.raises(Exception, match="cannot parse cancelled"):
         filter_completed(df, ["cancelled", "diverted"]).collect()
+
+
+def test_csv_fields_with_line_breaks(spark):
+    # Made-up rows whose quoted fields hold line breaks.
+    values = [("first\nsecond", "x"), ("plain", "multi\r\nline")]
+    df = spark.createDataFrame(values, "a string, b string")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    csv_write(df, out, num_files=1)
+    back = csv_scan(spark, out, multi_line=True).select("a", "b")
+    assert sorted(map(tuple, back.collect())) == sorted(values)
