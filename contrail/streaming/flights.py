@@ -156,6 +156,17 @@ def start_departure_counts(raw: DataFrame, target: str, checkpoint: str, trigger
     return _start(counts, checkpoint, "complete", _overwrite(f"{target}/departure_counts"), trigger)
 
 
+def start_route_counts(raw: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running count of accepted flights per directed route, stored after every batch.
+
+    State holds one count per route (bounded by the airports squared) next
+    to the de-duplication state of the ingest.
+    """
+    accepted = distinct_cleaned(raw).filter(F.col("is_valid"))
+    counts = accepted.groupBy("origin_airport_id", "dest_airport_id").agg(F.count(F.lit(1)).alias("flights"))
+    return _start(counts, checkpoint, "complete", _overwrite(f"{target}/route_counts"), trigger)
+
+
 # --------------------------------------------------------------------------
 # Airport dimension upsert
 # --------------------------------------------------------------------------
@@ -258,6 +269,12 @@ def run_stream_departure_counts(spark: SparkSession, root: str) -> DataFrame:
         "origin_airport_id", F.col("departures").cast("bigint"))
 
 
+def run_stream_route_counts(spark: SparkSession, root: str) -> DataFrame:
+    target = _run(spark, root, "stream_route_counts", start_route_counts)
+    return spark.read.parquet(f"{target}/route_counts").select(
+        "origin_airport_id", "dest_airport_id", F.col("flights").cast("bigint"))
+
+
 def run_stream_airport_upsert(spark: SparkSession, root: str) -> DataFrame:
     target = _run(spark, root, "stream_airport_upsert", start_airport_upsert)
     return spark.read.parquet(f"{target}/airports").select("id", "city", "state")
@@ -285,6 +302,10 @@ STREAM_DEPARTURE_COUNTS_SQL = f"""
 SELECT origin_airport_id, CAST(count(*) AS BIGINT) AS departures FROM ({_VALID_DISTINCT_SQL}) GROUP BY 1
 """
 
+STREAM_ROUTE_COUNTS_SQL = f"""
+SELECT origin_airport_id, dest_airport_id, CAST(count(*) AS BIGINT) AS flights FROM ({_VALID_DISTINCT_SQL}) GROUP BY 1, 2
+"""
+
 STREAM_AIRPORT_UPSERT_SQL = f"""
 WITH r AS (
   SELECT origin AS id, split_part(origin_city_name, ',', 1) AS city, origin_state_nm AS state, loaded_at

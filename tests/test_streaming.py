@@ -44,6 +44,8 @@ STREAMS = {
                              lambda sp, t: st.read_batches(sp, f"{t}/silver_flights")),
     "stream_departure_counts": (st.start_departure_counts, st.STREAM_DEPARTURE_COUNTS_SQL,
                                 lambda sp, t: sp.read.parquet(f"{t}/departure_counts")),
+    "stream_route_counts": (st.start_route_counts, st.STREAM_ROUTE_COUNTS_SQL,
+                            lambda sp, t: sp.read.parquet(f"{t}/route_counts")),
     "stream_airport_upsert": (st.start_airport_upsert, st.STREAM_AIRPORT_UPSERT_SQL,
                               lambda sp, t: sp.read.parquet(f"{t}/airports")),
     "stream_daily_late_share": (st.start_daily_late_share, st.STREAM_DAILY_LATE_SHARE_SQL,
