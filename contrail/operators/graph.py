@@ -10,10 +10,14 @@ number per round to decide whether to stop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.session import checkpoint_small as pin
+from contrail.session import pin as store
+from contrail.session import unpin
 
 
 def _keep(df: DataFrame, round_no: int, every: int) -> DataFrame:
@@ -27,34 +31,35 @@ def nodes_of(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     return ends.distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 10_000,
-                         checkpoint_every: int = 5) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Label every node with the smallest node id of its undirected component.
 
-    Minimum-label propagation: each round, every node takes the smallest
-    label among itself and its neighbours, until no label changes.
+    Each round, every node takes the smallest label among itself and its
+    neighbours, and then the label that the node of that name has. The second
+    step lets labels travel further every round, so a long chain needs few
+    rounds. Every round is stored; it ends only when no label changes.
     Returns ``(node, component)``.
     """
-    links = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-        .filter(F.col("a") != F.col("b")).distinct()
-    both = pin(both)
-    nodes = nodes if nodes is not None else nodes_of(edges)
-    labels = pin(nodes.select("node", F.col("node").alias("label")))
-    for round_no in range(1, max_rounds + 1):
+    links = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).filter(F.col("a") != F.col("b"))
+    both = store(links.select(F.inline(F.array(
+        F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))).distinct())
+    nodes = nodes if nodes is not None else both.select(F.col("a").alias("node")).distinct()
+    labels = store(nodes.select("node", F.col("node").alias("label"), F.lit(True).alias("changed")))
+    while not labels.filter("changed").isEmpty():
+        own = labels.select("node", "label", F.col("label").alias("old"))
         offered = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        updated = _keep(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")),
-                        round_no, checkpoint_every)
-        changed = updated.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label"))
-        done = changed.isEmpty()
-        labels.unpersist()
+        lowest = own.unionByName(offered, allowMissingColumns=True).groupBy("node") \
+            .agg(F.min("label").alias("low"), F.max("old").alias("old"))
+        further = labels.select(F.col("node").alias("low"), F.col("label").alias("next"))
+        updated = store(lowest.join(further, "low").select(
+            "node", F.col("next").alias("label"), (F.col("next") != F.col("old")).alias("changed")))
+        unpin(labels)
         labels = updated
-        if done:
-            break
+    unpin(both)
     return labels.select("node", F.col("label").alias("component"))
 
 
-def bfs_levels(edges: DataFrame, start: DataFrame, max_rounds: int = 10_000, checkpoint_every: int = 5) -> DataFrame:
+def bfs_levels(edges: DataFrame, start: DataFrame, checkpoint_every: int = 5) -> DataFrame:
     """Fewest directed edges from a start node to every reachable node.
 
     ``start`` holds one row with column ``node``. Returns ``(node, hops)``,
@@ -64,7 +69,7 @@ def bfs_levels(edges: DataFrame, start: DataFrame, max_rounds: int = 10_000, che
     links = pin(edges.select(F.col("src"), F.col("dst")).distinct())
     reached = pin(start.select("node", F.lit(0).alias("hops")))
     frontier = reached
-    for level in range(1, max_rounds + 1):
+    for level in count(1):
         step = frontier.join(links, frontier["node"] == links["src"]).select(F.col("dst").alias("node")).distinct()
         fresh = step.join(reached, "node", "left_anti").withColumn("hops", F.lit(level)).persist()
         if fresh.isEmpty():
@@ -75,7 +80,7 @@ def bfs_levels(edges: DataFrame, start: DataFrame, max_rounds: int = 10_000, che
 
 
 def pagerank(weighted: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 1_000, checkpoint_every: int = 5) -> DataFrame:
+             checkpoint_every: int = 5) -> DataFrame:
     """Stationary PageRank with weighted edges and redistributed dangling mass.
 
     ``weighted`` holds ``(src, dst, weight)``; ``nodes`` holds ``node``.
@@ -97,7 +102,7 @@ def pagerank(weighted: DataFrame, nodes: DataFrame, damping: float = 0.85, tol:
                   .select("node", F.coalesce(F.col("__d"), F.lit(True)).alias("dangling")))
     ranks = pin(flagged.withColumn("score", F.lit(1.0 / n)))
     dangling = ranks.filter(F.col("dangling")).agg(F.sum("score")).first()[0] or 0.0
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         flow = transition.join(ranks, transition["src"] == ranks["node"]) \
             .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
         base = (1.0 - damping) / n + damping * dangling / n

@@ -17,6 +17,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Copies that this run made: the DataFrame reading each, and its folder.
+_PINNED: dict[int, tuple] = {}
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """The session's warehouse root, a shared location on a cluster."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
@@ -46,12 +50,24 @@ def pin(df):
     iterative algorithms): the rows are written under the session's
     checkpoint folder and read back, which cuts the lineage like a reliable
     checkpoint, computes the plan a single time and stores it columnar and
-    compressed. The copy survives the loss of any executor.
+    compressed. The copy survives the loss of any executor and is deleted
+    when the application ends, or earlier by ``unpin``.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/pinned/{run_token()}"
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(where)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _PINNED[id(stored)] = (stored, where)
+    return stored
+
+
+def unpin(*stored) -> None:
+    """Delete copies that ``pin`` made, once nothing reads them any more."""
+    for df in stored:
+        _, where = _PINNED.pop(id(df))
+        where.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(where, True)
 
 
 def checkpoint_small(df):
