@@ -42,7 +42,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Drop documents that contain a benchmark passage; equal texts share the verdict."""
     by_text = docs.select(F.md5("text").alias("text_key"), "text")
     found = find_benchmark_passages(by_text, spark.read.parquet(table_file(sf_dir, "benchmark")), id_column="text_key")
-    return docs.join(found.select("text_key").distinct(), F.md5(docs["text"]) == F.col("text_key"), "left_anti")
+    passages = found.select("text_key").distinct()
+    return docs.join(passages, F.md5(docs["text"]) == passages["text_key"], "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
