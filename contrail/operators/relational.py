@@ -41,7 +41,7 @@ def dimension_lookup(df: DataFrame, dim: DataFrame, key: str, dim_key: str) -> D
     return df.join(dim, df[key] == dim[dim_key], "inner")
 
 
-def semi_join_in(df: DataFrame, keys: DataFrame, col: str, key_col: str, bounded: bool = True) -> DataFrame:
+def semi_join_in(df: DataFrame, keys: DataFrame, col: str, key_col: str, bounded: bool = False) -> DataFrame:
     """Keep rows whose ``col`` is in ``keys[key_col]``, without multiplying rows.
 
     ``bounded`` states that ``keys`` has a small size fixed by construction

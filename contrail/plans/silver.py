@@ -253,8 +253,8 @@ def status_rates(raw: DataFrame) -> DataFrame:
     """Per carrier: delivered rows, cancelled and diverted counts, cancelled share."""
     out = raw.groupBy("op_unique_carrier").agg(
         F.count(F.lit(1)).alias("scheduled"),
-        F.count_if(reads_as("cancelled", 1)).alias("cancelled"),
-        F.count_if(reads_as("diverted", 1)).alias("diverted"),
+        F.count_if(reads_as("cancelled", 1, strict=False)).alias("cancelled"),
+        F.count_if(reads_as("diverted", 1, strict=False)).alias("diverted"),
     )
     return out.select(
         "op_unique_carrier", F.col("scheduled").cast("bigint"), F.col("cancelled").cast("bigint"),

@@ -1,14 +1,17 @@
-"""File sources and table sinks: header CSV, stored Parquet tables, staged replacement.
+"""File sources and table sinks: header CSV, and stored Parquet tables in versions.
 
-Stored tables are Parquet directories under a target root, one directory per
-table name. ``full_refresh`` replaces several related tables only after every
-staged copy has been written and checked, so a failed run leaves the previous
-tables in place.
+A run writes its tables to a version folder of its own under the target root and
+checks them there. One small file, ``current.json``, names the version of every table;
+replacing it publishes all of a run's tables at once. A failed run leaves that file
+alone, and a table that was read before stays readable, because published versions
+are never changed. Old versions can be deleted by age once nothing reads them.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,24 +28,57 @@ class CheckFailed(RuntimeError):
     """A staged table broke a key, reference or rule check; nothing was replaced."""
 
 
+def _first_lines(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """The header line of every file, read without the rest."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def first_line(file: str) -> str:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        stream = path.getFileSystem(conf).open(path)
+        codec = codecs.getCodec(path)
+        reader = jvm.java.io.BufferedReader(
+            jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+        try:
+            return reader.readLine() or ""
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return list(pool.map(first_line, files))
+
+
 def csv_scan(spark: SparkSession, uri: str | Sequence[str], options: Mapping[str, str] | None = None,
              multi_line: bool = False) -> DataFrame:
     """Read header CSV files with every column as nullable text, bound by header name.
 
-    Schema inference is off, so each field stays exactly as delivered; an
-    empty field reads as null. Fields may be quoted to hold commas or quotes
-    (a quote inside a quoted field is doubled). Files are split across tasks;
-    set ``multi_line`` only when quoted fields hold line breaks, since such
-    files are read whole by one task each. A malformed row fails the read.
-    Object-store credentials and endpoints (``fs.s3a.*``) come from the
-    caller's session configuration.
+    Files may differ in the order of their columns, and a column that a file
+    lacks is null for its rows: files with equal headers are read together,
+    and the groups are combined by name. Schema inference is off, so each
+    field stays exactly as delivered; an empty field reads as null. Fields may
+    be quoted to hold commas or quotes (a quote inside a quoted field is
+    doubled). Files are split across tasks; set ``multi_line`` only when quoted
+    fields hold line breaks, since such files are read whole by one task each.
+    Without it, such a file fails the read, as every malformed row does, even
+    if only rows are counted. Object-store credentials and endpoints
+    (``fs.s3a.*``) come from the caller's session configuration.
     """
-    reader = (spark.read.option("header", "true").option("inferSchema", "false")
-              .option("multiLine", str(multi_line).lower()).option("escape", '"').option("mode", "FAILFAST")
-              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.csv(uri if isinstance(uri, str) else list(uri))
+    paths = uri if isinstance(uri, str) else list(uri)
+    by_header: dict[str, list[str]] = {}
+    files = spark.read.text(paths).inputFiles()
+    for file, header in zip(files, _first_lines(spark, files)):
+        by_header.setdefault(header, []).append(file)
+    found = None
+    for header in sorted(by_header):
+        reader = (spark.read.option("header", "true").option("inferSchema", "false").option("enforceSchema", "false")
+                  .option("columnPruning", "false")
+                  .option("multiLine", str(multi_line).lower()).option("escape", '"').option("mode", "FAILFAST")
+                  .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+        for k, v in (options or {}).items():
+            reader = reader.option(k, v)
+        part = reader.csv(by_header[header])
+        found = part if found is None else found.unionByName(part, allowMissingColumns=True)
+    return found if found is not None else spark.read.option("header", "true").csv(paths)
 
 
 def csv_write(df: DataFrame, path: str, num_files: int | None = None) -> None:
@@ -114,14 +150,6 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, path: str
     return spark.table(name)
 
 
-def materialize_table(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Store ``df`` as table ``name`` under ``root``, replacing it; return the stored copy."""
-    spark = df.sparkSession
-    path = table_path(root, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def _hadoop_delete(spark: SparkSession, path: str) -> None:
     """Delete a folder that this process created in the same run."""
     jvm = spark.sparkContext._jvm
@@ -145,38 +173,64 @@ def _violations(checks: Mapping[str, DataFrame], sample: int = 5) -> dict[str, l
     return out
 
 
-def full_refresh(tables: Mapping[str, DataFrame], target: str,
+def _current(spark: SparkSession, target: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(target, "current.json"))
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def current_versions(spark: SparkSession, target: str) -> dict[str, str]:
+    """Version folder of every table published under ``target``."""
+    path, fs = _current(spark, target)
+    return json.loads(spark.read.text(path.toString(), wholetext=True).first()[0]) if fs.exists(path) else {}
+
+
+def stored_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The published version of a table; it stays readable when a newer one is published."""
+    return spark.read.parquet(table_path(target, f"{current_versions(spark, target)[name]}/{name}"))
+
+
+def _publish(spark: SparkSession, target: str, version: str, names: Sequence[str]) -> None:
+    """Let ``names`` point to ``version``, all at once, by replacing one small file."""
+    path, fs = _current(spark, target)
+    fresh = spark._jvm.org.apache.hadoop.fs.Path(table_path(target, f"{version}/_next"))
+    out = fs.create(fresh, True)
+    out.write(json.dumps(current_versions(spark, target) | dict.fromkeys(names, version)).encode())
+    out.close()
+    files = spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = spark._jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files.rename(fs.makeQualified(fresh), fs.makeQualified(path), options)
+
+
+def full_refresh(spark: SparkSession, target: str,
+                 steps: Sequence[Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]]],
                  checks: Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]] | None = None,
                  ) -> dict[str, DataFrame]:
-    """Replace related tables under ``target`` with new contents, in the given order.
-
-    1. Each DataFrame is written once to a staging folder of this run, so its
-       plan runs exactly once and any parse error surfaces before a
-       replacement.
-    2. ``checks`` receives the staged tables and returns named violation
-       DataFrames; if any is non-empty, ``CheckFailed`` is raised and nothing
-       is replaced.
-    3. Only then is each table overwritten from its staged copy, in mapping
-       order (put a dimension before the facts that reference it).
-
-    The replacement is per table, not atomic across tables; a run stopped in
-    step 3 is repaired by rerunning, which rebuilds every table from the same
-    input. The staging folder of the run is removed afterwards.
-    Returns the stored tables read back.
+    """Replace related tables under ``target`` with new contents, all or none.
+
+    1. Each step gets the tables written so far and returns new ones, which
+       are written once to this run's version folder.
+    2. After the first step, ``checks`` receives its tables and returns named
+       violation DataFrames; if any is non-empty, ``CheckFailed`` is raised.
+    3. When every table is written, one file is replaced to publish them.
+
+    On any failure the previous tables stay as they are, and the run's folder
+    is removed. Returns the stored tables read back.
     """
-    if not tables:
-        return {}
-    spark = next(iter(tables.values())).sparkSession
-    staging = table_path(target, f"_staging/{run_token()}")
+    version = f"_versions/{run_token()}"
+    staged: dict[str, DataFrame] = {}
     try:
-        staged: dict[str, DataFrame] = {}
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(table_path(staging, name))
-            staged[name] = spark.read.parquet(table_path(staging, name))
-        if checks is not None:
-            failures = _violations(checks(staged))
-            if failures:
-                raise CheckFailed(f"checks failed, no table replaced: {failures}")
-        return {name: materialize_table(staged[name], target, name) for name in tables}
-    finally:
-        _hadoop_delete(spark, staging)
+        for number, step in enumerate(steps):
+            for name, df in step(staged).items():
+                path = table_path(target, f"{version}/{name}")
+                df.write.parquet(path)
+                staged[name] = spark.read.parquet(path)
+            if checks is not None and number == 0:
+                failures = _violations(checks(staged))
+                if failures:
+                    raise CheckFailed(f"checks failed, no table replaced: {failures}")
+        _publish(spark, target, version, list(staged))
+    except BaseException:
+        _hadoop_delete(spark, table_path(target, version))
+        raise
+    return staged

@@ -33,6 +33,7 @@ from contrail.functions.scalars import first_token, parse_date, reads_as, to_int
 from contrail.operators.cleaning import drop_duplicates, drop_null_rows, flag_valid, stack_roles
 from contrail.plans.schemas import DEST_ROLE, NON_NEGATIVE, ORIGIN_ROLE, RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS
 from contrail.plans import silver as _silver
+from contrail.plans.tables import FLIGHT_ROWS, table_file
 from contrail.plans.silver import completed_flights, type_flights
 from contrail import __version__
 from contrail.session import run_token, source_tag, warehouse_dir
@@ -122,7 +123,7 @@ def _overwrite(path: str) -> Callable[[DataFrame, int], None]:
 
 def distinct_cleaned(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Distinct non-null typed flights with their validity flag, across all batches."""
-    typed = type_flights(completed_flights(raw), strict)
+    typed = type_flights(completed_flights(raw, strict), strict)
     return flag_valid(drop_duplicates(drop_null_rows(typed, SILVER_COLUMNS), SILVER_COLUMNS), NON_NEGATIVE)
 
 
@@ -237,7 +238,7 @@ def start_load_audit(raw: DataFrame, target: str, checkpoint: str, trigger: dict
     late_after = F.to_timestamp_ntz(day.cast("string")) + F.expr(f"INTERVAL {LATE_LANDING_DAYS} DAYS")
     audit = raw.groupBy("source_file").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_if(reads_as("cancelled", 1)).cast("bigint").alias("cancelled"),
+        F.count_if(reads_as("cancelled", 1, strict=False)).cast("bigint").alias("cancelled"),
         F.count_if(F.col("loaded_at") >= late_after).cast("bigint").alias("late_rows"),
         F.min(day).alias("min_fl_date"),
         F.max(day).alias("max_fl_date"),
@@ -249,9 +250,19 @@ def start_load_audit(raw: DataFrame, target: str, checkpoint: str, trigger: dict
 # Entry points over a directory of tables: run to the end of the input
 # --------------------------------------------------------------------------
 
+def _contents(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever a file or folder of files is replaced or added to."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return f"{path}:{fs.getContentSummary(where).getLength()}:{fs.getFileStatus(where).getModificationTime()}"
+
+
 def _run(spark: SparkSession, root: str, name: str, starter) -> str:
-    checkpoint, target = locations(spark, name, root)
-    query = starter(raw_stream(spark, root, pattern="flight_rows.parquet"), target, checkpoint)
+    path = table_file(root, FLIGHT_ROWS)
+    # A table that was replaced or added to is read anew, not continued from where the old one ended.
+    checkpoint, target = locations(spark, name, _contents(spark, path))
+    # A pattern makes Spark stream a single file as well as a folder of part files.
+    query = starter(raw_stream(spark, f"{path[:-1]}[{path[-1]}]"), target, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

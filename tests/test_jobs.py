@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from contrail.plans import jobs
-from contrail.sources.files import CheckFailed, SourceError
+from contrail.sources.files import CheckFailed, SourceError, stored_table
 from fixtures import GOLDEN, raw_frame
 
 
@@ -16,7 +16,7 @@ def fresh_target() -> str:
 
 
 def stored_rows(spark, target, name):
-    return sorted(map(tuple, spark.read.parquet(f"{target}/{name}").collect()))
+    return sorted(map(tuple, stored_table(spark, target, name).collect()))
 
 
 def test_rerun_gives_same_tables(spark):
@@ -100,7 +100,7 @@ def test_ingest_refuses_odd_rows_exactly_when_key_check_finds_violations(spark,
     with pytest.raises(CheckFailed, match="airport primary key"):
         jobs.flight_ingest(tables.flight_rows(spark, root), target)
     import os
-    assert not os.path.exists(f"{target}/silver_table")
+    assert not os.path.exists(f"{target}/current.json")
 
 
 def test_lenient_ingest_drops_unparseable_rows(spark):
@@ -125,9 +125,59 @@ def test_missing_source_fails_before_any_write(spark):
     assert not os.path.exists(target)
 
 
-def test_all_cancelled_gives_empty_tables_with_schemas(spark):
-    rows = [(c, n, o, d, dep, {**extra, "cancelled": "1"}) for c, n, o, d, dep, extra in GOLDEN]
+def all_tables(spark, target):
+    return {name: stored_rows(spark, target, name) for name in [*jobs.ALL_TABLES, "rejected_flights"]}
+
+
+def test_failures_leave_all_tables_unchanged(spark, monkeypatch):
+    target = fresh_target()
+    jobs.daily_refresh(raw_frame(spark), target)
+    before = all_tables(spark, target)
+    fewer = raw_frame(spark, GOLDEN[:-2])
+
+    cancelled = [(c, n, o, d, dep, {**extra, "cancelled": "1"}) for c, n, o, d, dep, extra in GOLDEN]
+    with pytest.raises(CheckFailed, match="no flight is left"):
+        jobs.daily_refresh(raw_frame(spark, cancelled), target)
+    with monkeypatch.context() as broken:
+        def fail(*_):
+            raise RuntimeError("the last model fails")
+        broken.setattr(jobs.gold, "least_delay_airline_per_airport", fail)
+        with pytest.raises(RuntimeError, match="last model"):
+            jobs.daily_refresh(fewer, target)
+    assert all_tables(spark, target) == before
+
+
+def test_a_result_stays_readable_after_another_run(spark):
+    target = fresh_target()
+    first = jobs.flight_ingest(raw_frame(spark), target)["silver_table"]
+    jobs.flight_ingest(raw_frame(spark, GOLDEN[:-2]), target)
+    assert first.count() == 10
+
+
+def test_models_resume_from_the_ingested_tables(spark):
     target = fresh_target()
-    counts = {r.table_name: r.rows for r in jobs.daily_refresh(raw_frame(spark, rows), target).collect()}
-    assert set(counts) == set(jobs.ALL_TABLES) and set(counts.values()) == {0}
-    assert spark.read.parquet(f"{target}/silver_table").columns[0] == "id"
+    whole = {r.table_name: r.rows for r in jobs.daily_refresh(raw_frame(spark), target).collect()}
+    resumed = {r.table_name: r.rows for r in jobs.resume_models(spark, target).collect()}
+    assert resumed == {name: whole[name] for name in resumed} and len(resumed) == 5
+
+
+def test_csv_columns_are_bound_by_name_in_every_file(spark):
+    from contrail.sources.files import csv_scan
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, text in (("a", "origin,dest\nAAA,BBB\n"), ("b", "dest,origin\nBBB,AAA\n"), ("c", "dest\nCCC\n")):
+        with open(f"{folder}/{name}.csv", "w") as file:
+            file.write(text)
+    rows = csv_scan(spark, folder).select("origin", "dest").collect()
+    assert sorted(map(tuple, rows), key=str) == [("AAA", "BBB"), ("AAA", "BBB"), (None, "CCC")]
+
+
+def test_line_breaks_in_quotes_are_refused_or_read(spark):
+    from contrail.sources.files import csv_scan
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/a.csv", "w") as file:
+        file.write('origin,dest\n"A\nB",CCC\n')
+    with pytest.raises(Exception, match="[Mm]alformed"):
+        csv_scan(spark, folder).count()
+    assert csv_scan(spark, folder, multi_line=True).count() == 1

@@ -108,3 +108,20 @@ def test_runner_resumes_its_own_checkpoint(spark, data_dir):
     first = sorted(map(tuple, st.run_stream_departure_counts(spark, root).collect()))
     second = sorted(map(tuple, st.run_stream_departure_counts(spark, root).collect()))
     assert first == second and first
+
+
+def test_streams_read_folders_of_parts_and_replaced_tables(spark, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/flight_rows.parquet")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in (rows.limit(100), rows):
+        part.repartition(3).write.mode("overwrite").parquet(f"{root}/flight_rows.parquet")
+        counted = st.run_stream_load_audit(spark, root).agg(F.sum("rows")).first()[0]
+        assert counted == part.count()
+
+
+def test_an_unreadable_flag_counts_as_not_cancelled(spark, data_dir):
+    from contrail.plans import silver
+
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/flight_rows.parquet").limit(50)
+    unreadable = rows.withColumn("cancelled", F.lit(""))  # made up for this test
+    assert silver.status_rates(unreadable).agg(F.sum("cancelled")).first()[0] == 0
