@@ -13,7 +13,7 @@ never too few. Hits that lie close together travel as one row with the hashes of
 words around them, so texts are not read again.
 
 Defined results: a null or empty text contains nothing and is found nowhere. Words are
-runs of letters, digits and non-ASCII characters, with A-Z as a-z. Benchmark texts
+runs of letters, digits and non-ASCII characters, in whatever case. Benchmark texts
 shorter than ``WINDOW`` are compared as a whole; those of fewer than six words say too
 little and are not looked for.
 """
@@ -155,14 +155,14 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_colum
 
     One row per document and benchmark text, for the passage with the most agreeing words.
     """
-    items = benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text"))
+    items = benchmark.select(F.col(item_column).alias("id"), F.lower(F.col(item_text_column)).alias("text"))
     item_type = items.schema["id"].dataType.simpleString()
     items = pin(items.mapInArrow(_benchmark_rows, f"item {item_type}, item_words array<long>, "
                                                   "seeds array<struct<seed: long, item_at: int>>")
                 .withColumn("row", F.monotonically_increasing_id()))
     item_seeds = items.select("row", F.inline("seeds"))
 
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = documents.select(F.col(id_column).alias("id"), F.lower(F.col(text_column)).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     runs = pin(texts.mapInArrow(_document_rows(_bit_table(item_seeds)), f"id {id_type}, begin int, around array<long>, "
                                                                         "seeds array<struct<seed: long, at: int>>")

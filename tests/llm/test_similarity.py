@@ -60,7 +60,7 @@ def test_masks_survive_any_two_changed_words_in_a_window():
 
 
 def test_passages_with_changed_words_are_found(spark):
-    item = [f"b{k}" for k in range(30)]
+    item = [f"bé{k}" for k in range(30)]
     changed = [w if k % 6 != 3 else "other" for k, w in enumerate(item)]
     half_changed = [w if k % 2 else "other" for k, w in enumerate(item)]
     noise = [f"n{k}" for k in range(50)]
