@@ -172,27 +172,19 @@ def run_least_delay_airline_per_airport(spark: SparkSession, root: str) -> DataF
 # The same results in SQL
 # --------------------------------------------------------------------------
 
-_TRAFFIC_SQL = """
-WITH f AS (SELECT origin_airport_id AS airport, count(*) AS n FROM flight_facts
-           WHERE origin_airport_id IS NOT NULL GROUP BY 1),
-t AS (SELECT dest_airport_id AS airport, count(*) AS n FROM flight_facts
-      WHERE dest_airport_id IS NOT NULL GROUP BY 1),
-j AS (SELECT coalesce(f.airport, t.airport) AS airport, f.n AS flight_from, t.n AS flight_to
-      FROM f FULL OUTER JOIN t ON f.airport = t.airport)
+# Both ends of every flight, counted per airport that the dimension knows.
+TOP_AIRPORTS_SQL = """
+SELECT id AS airport, any_value(city || ', ' || state) AS location,
+       count(*) FILTER (departs) AS flights_from, count(*) FILTER (NOT departs) AS flights_to
+FROM (SELECT unnest([origin_airport_id, dest_airport_id]) AS id, unnest([true, false]) AS departs FROM flight_facts)
+JOIN airport_dim USING (id) GROUP BY id
 """
 
-TOP_AIRPORTS_SQL = _TRAFFIC_SQL + """
-SELECT j.airport, a.city || ', ' || a.state AS location,
-       CAST(coalesce(flight_from, 0) AS BIGINT) AS flights_from, CAST(coalesce(flight_to, 0) AS BIGINT) AS flights_to
-FROM j JOIN airport_dim a ON a.id = j.airport
-"""
-
-TOP_AIRPORTS_ORDERED_SQL = _TRAFFIC_SQL + """
-SELECT j.airport, a.city || ', ' || a.state AS location,
-       CAST(coalesce(flight_from, 0) AS BIGINT) AS flights_from, CAST(coalesce(flight_to, 0) AS BIGINT) AS flights_to,
-       CAST(row_number() OVER (ORDER BY flight_from DESC NULLS FIRST, flight_to DESC NULLS FIRST, j.airport ASC)
-            AS INTEGER) AS position
-FROM j JOIN airport_dim a ON a.id = j.airport
+# Airports without departures come first, then those with most; the same for arrivals.
+TOP_AIRPORTS_ORDERED_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY flights_from > 0, flights_from DESC, flights_to > 0, flights_to DESC, airport)
+               AS INTEGER) AS position
+FROM ({TOP_AIRPORTS_SQL})
 """
 
 TOP5_AIRPORTS_FLIGHTS_SQL = f"""
@@ -217,11 +209,9 @@ FROM ({AVG_DELAY_PER_AIRLINE_SQL})
 """
 
 LEAST_DELAY_AIRLINE_PER_AIRPORT_SQL = f"""
-WITH a AS (SELECT origin_airport_id, op_unique_carrier, avg(dep_delay) AS avg_dep_delay
-           FROM ({TOP5_AIRPORTS_FLIGHTS_SQL}) GROUP BY 1, 2),
-r AS (SELECT *, row_number() OVER (PARTITION BY origin_airport_id
-                                   ORDER BY avg_dep_delay ASC NULLS LAST, op_unique_carrier ASC) AS rk FROM a)
-SELECT origin_airport_id AS airport, d.city || ', ' || d.state AS location, op_unique_carrier AS airline,
-       avg_dep_delay AS average_departure_delay
-FROM r JOIN airport_dim d ON d.id = r.origin_airport_id WHERE rk = 1
+SELECT DISTINCT ON (airport) id AS airport, city || ', ' || state AS location, op_unique_carrier AS airline,
+       avg(dep_delay) AS average_departure_delay
+FROM ({TOP5_AIRPORTS_FLIGHTS_SQL.replace("SELECT *", "SELECT origin_airport_id, op_unique_carrier, dep_delay")}) AS flights
+JOIN airport_dim ON id = origin_airport_id GROUP BY id, city, state, op_unique_carrier
+ORDER BY airport, average_departure_delay NULLS LAST, airline
 """
