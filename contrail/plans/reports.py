@@ -153,6 +153,14 @@ def route_traffic(facts: DataFrame) -> DataFrame:
         F.avg(F.col("arr_delay").cast("double")).alias("avg_arr_delay"))
 
 
+def carrier_route_overlap(facts: DataFrame) -> DataFrame:
+    """Per pair of carriers, how many directed routes both fly; pairs without a common route are absent."""
+    flown = facts.filter(F.col(ORIGIN).isNotNull() & F.col(DEST).isNotNull()).select(ORIGIN, DEST, CARRIER).distinct()
+    first, second = flown.withColumnRenamed(CARRIER, "carrier_a"), flown.withColumnRenamed(CARRIER, "carrier_b")
+    return first.join(second, [ORIGIN, DEST]).filter("carrier_a < carrier_b").groupBy("carrier_a", "carrier_b") \
+        .agg(_n().cast("bigint").alias("shared_routes"))
+
+
 def _late_share(df: DataFrame, key: str) -> DataFrame:
     out = df.groupBy(key).agg(_n().cast("bigint").alias("flights"), F.count_if(_late()).cast("bigint").alias("late_flights"))
     return out.withColumn("late_share", F.col("late_flights") / F.col("flights"))
@@ -277,6 +285,10 @@ def run_route_traffic(spark, root):
     return route_traffic(_facts(spark, root))
 
 
+def run_carrier_route_overlap(spark, root):
+    return carrier_route_overlap(_facts(spark, root))
+
+
 def run_late_share_per_carrier(spark, root):
     return late_share_per_carrier(_facts(spark, root))
 
@@ -396,6 +408,13 @@ SELECT origin_airport_id, dest_airport_id, CAST(count(*) AS BIGINT) AS flights,
 FROM flight_facts WHERE origin_airport_id IS NOT NULL AND dest_airport_id IS NOT NULL GROUP BY 1, 2
 """
 
+CARRIER_ROUTE_OVERLAP_SQL = """
+WITH flown AS (SELECT op_unique_carrier AS carrier, list(DISTINCT (origin_airport_id, dest_airport_id)) AS routes
+               FROM flight_facts WHERE origin_airport_id IS NOT NULL AND dest_airport_id IS NOT NULL GROUP BY 1)
+SELECT a.carrier AS carrier_a, b.carrier AS carrier_b, CAST(len(list_intersect(a.routes, b.routes)) AS BIGINT) AS shared_routes
+FROM flown a JOIN flown b ON a.carrier < b.carrier WHERE shared_routes > 0
+"""
+
 LATE_SHARE_PER_CARRIER_SQL = """
 SELECT op_unique_carrier, CAST(count(*) AS BIGINT) AS flights,
        CAST(count(*) FILTER (WHERE dep_delay > 0) AS BIGINT) AS late_flights,

@@ -18,7 +18,7 @@ tables named ``flight_rows``, ``flight_facts`` and ``airport_dim``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.scalars import first_token, normalize_code, parse_date, parse_guard, reads_as, to_int
@@ -231,6 +231,25 @@ def redeliveries(raw: DataFrame) -> DataFrame:
         "first_loaded_at", "last_loaded_at")
 
 
+def redelivery_lag(raw: DataFrame) -> DataFrame:
+    """Per source file: rows of flights that had landed before, and the median hours since their first landing.
+
+    Rows that land together are counted before flights are compared, so a flight delivered
+    very often is a few rows; a file without re-deliveries has 0 and a null median.
+    """
+    typed = drop_null_rows(type_flights(completed_flights(raw), keep=("source_file", "loaded_at")), SILVER_COLUMNS)
+    landings = typed.groupBy(*SILVER_COLUMNS, "source_file", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
+    first = F.min("loaded_at").over(Window.partitionBy(*SILVER_COLUMNS))
+    micros = lambda column: F.unix_micros(column.cast("timestamp"))
+    late = landings.withColumn("first", first).filter(F.col("loaded_at") > F.col("first")) \
+        .withColumn("hours", (micros(F.col("loaded_at")) - micros(F.col("first"))) / 3.6e9)
+    lags = late.groupBy("source_file").agg(F.sum("copies").alias("redelivered_rows"),
+                                           F.percentile("hours", 0.5, F.col("copies")).alias("median_lag_hours"))
+    return raw.select("source_file").distinct().join(lags, "source_file", "left").select(
+        "source_file", F.coalesce("redelivered_rows", F.lit(0)).cast("bigint").alias("redelivered_rows"),
+        "median_lag_hours")
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column, the number of null values and the total row count, in one pass."""
     cols = df.columns
@@ -316,6 +335,10 @@ def run_raw_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     return redeliveries(tables.flight_rows(spark, root))
 
 
+def run_redelivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    return redelivery_lag(tables.flight_rows(spark, root))
+
+
 def run_raw_null_profile(spark: SparkSession, root: str) -> DataFrame:
     return null_profile(tables.flight_rows(spark, root))
 
@@ -421,6 +444,15 @@ WHERE {_NO_NULL_SQL}
 GROUP BY ALL HAVING count(*) >= 2
 """
 
+REDELIVERY_LAG_SQL = f"""
+WITH landed AS (SELECT source_file, loaded_at, min(loaded_at) OVER (PARTITION BY {_ALL_SILVER_SQL}) AS first
+                FROM (SELECT {_TYPED_COLUMNS_SQL}, source_file, loaded_at FROM flight_rows WHERE {_COMPLETED_SQL})
+                WHERE {_NO_NULL_SQL}),
+late AS (SELECT source_file, (epoch_us(loaded_at) - epoch_us(first)) / 3.6e9 AS hours FROM landed WHERE loaded_at > first)
+SELECT source_file, CAST(count(hours) AS BIGINT) AS redelivered_rows, median(hours) AS median_lag_hours
+FROM (SELECT DISTINCT source_file FROM flight_rows) LEFT JOIN late USING (source_file) GROUP BY source_file
+"""
+
 RAW_NULL_PROFILE_SQL = "\nUNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_rows, "
     f"CAST(count(*) AS BIGINT) AS rows FROM flight_rows"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from contrail.plans import checks, reports
+from contrail.plans import checks, reports, silver
 from oracle import assert_same
 
 REPORTS = [
@@ -12,7 +12,7 @@ REPORTS = [
     "carrier_share_per_airport", "taxi_times_per_airport", "weekday_delay_profile", "rolling_weekly_departures",
     "state_traffic", "carrier_network_size", "route_traffic", "late_share_per_carrier", "late_share_per_origin",
     "daily_departures_per_airport", "monthly_carrier_delay", "delay_cause_averages", "on_time_arrivals_per_carrier",
-    "departure_delay_histogram", "idle_airports",
+    "departure_delay_histogram", "idle_airports", "carrier_route_overlap",
 ]
 CHECKS = [
     "fact_key_check", "fact_duplicate_rows", "fact_foreign_key_violations", "fact_rule_violations",
@@ -20,6 +20,7 @@ CHECKS = [
 ]
 CASES = {n: (getattr(reports, f"run_{n}"), getattr(reports, f"{n.upper()}_SQL")) for n in REPORTS}
 CASES.update({n: (getattr(checks, f"run_{n}"), getattr(checks, f"{n.upper()}_SQL")) for n in CHECKS})
+CASES["redelivery_lag"] = (silver.run_redelivery_lag, silver.REDELIVERY_LAG_SQL)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
