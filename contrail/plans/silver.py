@@ -124,6 +124,17 @@ def split_clean(raw: DataFrame, strict: bool = True) -> tuple[DataFrame, DataFra
     return keep_valid(flagged), conform_table(quarantine_invalid(flagged), REJECTED_SCHEMA)
 
 
+def not_stored_yet(flights: DataFrame, stored: DataFrame) -> DataFrame:
+    """Flights that ``stored`` lacks, compared in all 18 columns.
+
+    Only stored flights of the same dates are read: the dates, at most one per
+    calendar day, become a filter that the Parquet scan skips other files by.
+    """
+    days = [row[0] for row in flights.select("fl_date").distinct().collect()]
+    same_days = stored.filter(F.col("fl_date").isin(days)).select(*SILVER_COLUMNS)
+    return flights.join(same_days, SILVER_COLUMNS, "left_anti")
+
+
 def assign_ids(valid: DataFrame) -> DataFrame:
     """Dense ids 1..N ascending by the 18 columns (a total order on distinct rows)."""
     return conform_table(surrogate_key(valid, SILVER_COLUMNS, "id"), SILVER_SCHEMA)

@@ -189,6 +189,13 @@ def stored_table(spark: SparkSession, target: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(target, f"{current_versions(spark, target)[name]}/{name}"))
 
 
+def stored_parts(spark: SparkSession, target: str, name: str, schema: T.StructType | str) -> DataFrame:
+    """All published parts ``name-...`` of a table that each run adds one part to; empty before the first."""
+    paths = [table_path(target, f"{version}/{part}") for part, version in current_versions(spark, target).items()
+             if part.startswith(f"{name}-")]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def _publish(spark: SparkSession, target: str, version: str, names: Sequence[str]) -> None:
     """Let ``names`` point to ``version``, all at once, by replacing one small file."""
     path, fs = _current(spark, target)

@@ -7,15 +7,15 @@ replayed after a failure rewrites the same output), so no row is lost or
 written twice.
 
 - ``start_silver_ingest``: clean each batch like the batch ingest and append
-  distinct valid flights to the silver table and distinct failing ones to a
-  quarantine table. The de-duplication state (every accepted flight) lives
-  in Spark's state store, partitioned by the flight's 18 values.
-- ``start_departure_counts``: running accepted departures per origin.
-- ``start_airport_upsert``: the airport dimension kept current; the state
-  store holds one winning row per airport code.
+  flights that are not stored yet, valid ones to the silver table and failing
+  ones to a quarantine table. What is known is looked up in those tables, so
+  no state grows with the number of flights.
+- ``start_departure_counts``, ``start_route_counts``: running counts of the
+  accepted flights, per origin and per route.
+- ``start_airport_upsert``: merge the newest location of every airport into
+  the stored dimension.
 - ``start_daily_late_share``: daily departures and late departures, each day
-  emitted once when its lateness allowance has passed (event-time timeout
-  driven by the landing-time watermark).
+  emitted once when its lateness allowance has passed.
 - ``start_load_audit``: per delivered file, landed, cancelled and late rows.
 """
 
@@ -27,17 +27,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from contrail.functions.scalars import first_token, parse_date, reads_as, to_int
 from contrail.operators.cleaning import drop_duplicates, drop_null_rows, flag_valid, stack_roles
-from contrail.plans.schemas import DEST_ROLE, NON_NEGATIVE, ORIGIN_ROLE, RAW_COLUMNS, RAW_SCHEMA, SILVER_COLUMNS
+from contrail.plans.schemas import (
+    AIRPORTS_TABLE,
+    DEST_ROLE,
+    NON_NEGATIVE,
+    ORIGIN_ROLE,
+    RAW_COLUMNS,
+    RAW_SCHEMA,
+    SILVER_COLUMNS,
+)
 from contrail.plans import silver as _silver
 from contrail.plans.tables import FLIGHT_ROWS, table_file
-from contrail.plans.silver import completed_flights, type_flights
+from contrail.plans.silver import completed_flights, not_stored_yet, type_flights
 from contrail import __version__
 from contrail.session import run_token, source_tag, warehouse_dir
-from contrail.streaming.state import DAILY_SCHEMA, DAILY_STATE, close_days
+from contrail.sources.files import current_versions, full_refresh, stored_table
 
 # Days after the midnight starting a flight date during which its rows still count.
 DAILY_ALLOWANCE_DAYS = 4
@@ -117,55 +124,88 @@ def _overwrite(path: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
+# --------------------------------------------------------------------------
+# Tables written one folder per micro-batch
+# --------------------------------------------------------------------------
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's own folder; a replayed batch replaces its earlier attempt."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a table written one folder per micro-batch, without the batch column."""
+    return spark.read.parquet(path).drop("batch_id")
+
+
+def read_latest_batch(spark: SparkSession, path: str) -> DataFrame:
+    """A table of running totals as the last micro-batch left it, which may be empty."""
+    folders = {file.rsplit("/", 1)[0] for file in spark.read.parquet(path).inputFiles()}
+    return spark.read.parquet(max(folders, key=lambda folder: int(folder.rsplit("=", 1)[1])))
+
+
+def _add_to_totals(new: DataFrame, path: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """Add a batch's counts to the totals that the batch before it stored."""
+    if batch_id > 0:
+        new = new.unionByName(new.sparkSession.read.schema(new.schema).parquet(f"{path}/batch_id={batch_id - 1}"))
+    return new.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in new.columns if c not in keys))
+
+
 # --------------------------------------------------------------------------
 # Cleaned flights
 # --------------------------------------------------------------------------
 
-def distinct_cleaned(raw: DataFrame, strict: bool = True) -> DataFrame:
-    """Distinct non-null typed flights with their validity flag, across all batches."""
+def cleaned_flights(raw: DataFrame, strict: bool = True) -> DataFrame:
+    """Non-null typed flights with their validity flag, repeats kept."""
     typed = type_flights(completed_flights(raw, strict), strict)
-    return flag_valid(drop_duplicates(drop_null_rows(typed, SILVER_COLUMNS), SILVER_COLUMNS), NON_NEGATIVE)
+    return flag_valid(drop_null_rows(typed, SILVER_COLUMNS), NON_NEGATIVE)
 
 
-def start_silver_ingest(raw: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def _append_new(flights: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Store the flights that no earlier batch stored, each once, and return them."""
+    new = drop_duplicates(flights, SILVER_COLUMNS)
+    if batch_id > 0:
+        stored = new.sparkSession.read.parquet(path).filter(F.col("batch_id") < batch_id)
+        new = not_stored_yet(new, stored)
+    _write_batch(new, path, batch_id)
+    return new.sparkSession.read.schema(new.schema).parquet(f"{path}/batch_id={batch_id}")
+
+
+def start_silver_ingest(raw: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
+                        strict: bool = True) -> StreamingQuery:
     """Append distinct valid flights to ``target/silver_flights`` and failing ones to
     ``target/rejected_flights``.
-
-    Each batch writes its own ``batch_id=<n>`` folder in overwrite mode, so a
-    replayed batch replaces its earlier attempt instead of adding to it.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.filter(F.col("is_valid")).drop("is_valid").write.mode("overwrite") \
-            .parquet(f"{target}/silver_flights/batch_id={batch_id}")
-        batch.filter(~F.col("is_valid")).write.mode("overwrite") \
-            .parquet(f"{target}/rejected_flights/batch_id={batch_id}")
+        _append_new(batch.filter("is_valid").drop("is_valid"), f"{target}/silver_flights", batch_id)
+        _append_new(batch.filter("not is_valid"), f"{target}/rejected_flights", batch_id)
         batch.unpersist()
-    return _start(distinct_cleaned(raw), checkpoint, "append", sink, trigger)
+    return _start(cleaned_flights(raw, strict), checkpoint, "append", sink, trigger)
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """A table written one folder per micro-batch, without the batch column."""
-    return spark.read.parquet(path).drop("batch_id")
+def _start_counts(raw: DataFrame, target: str, checkpoint: str, trigger: dict | None, name: str, count: str,
+                  keys: list[str]) -> StreamingQuery:
+    """Accept flights like the ingest and keep their count per ``keys`` in ``target/name``."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        accepted = _append_new(batch, f"{target}/silver_flights", batch_id)
+        new = accepted.groupBy(*keys).agg(F.count("*").alias(count))
+        _write_batch(_add_to_totals(new, f"{target}/{name}", batch_id, keys), f"{target}/{name}", batch_id)
+        batch.unpersist()
+    return _start(cleaned_flights(raw).filter("is_valid").drop("is_valid"), checkpoint, "append", sink, trigger)
 
 
 def start_departure_counts(raw: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
                            ) -> StreamingQuery:
     """Running count of accepted flights per origin, stored after every batch."""
-    accepted = distinct_cleaned(raw).filter(F.col("is_valid"))
-    counts = accepted.groupBy("origin_airport_id").agg(F.count(F.lit(1)).alias("departures"))
-    return _start(counts, checkpoint, "complete", _overwrite(f"{target}/departure_counts"), trigger)
+    return _start_counts(raw, target, checkpoint, trigger, "departure_counts", "departures", ["origin_airport_id"])
 
 
 def start_route_counts(raw: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running count of accepted flights per directed route, stored after every batch.
-
-    State holds one count per route (bounded by the airports squared) next
-    to the de-duplication state of the ingest.
-    """
-    accepted = distinct_cleaned(raw).filter(F.col("is_valid"))
-    counts = accepted.groupBy("origin_airport_id", "dest_airport_id").agg(F.count(F.lit(1)).alias("flights"))
-    return _start(counts, checkpoint, "complete", _overwrite(f"{target}/route_counts"), trigger)
+    """Running count of accepted flights per directed route, stored after every batch."""
+    return _start_counts(raw, target, checkpoint, trigger, "route_counts", "flights",
+                         ["origin_airport_id", "dest_airport_id"])
 
 
 # --------------------------------------------------------------------------
@@ -174,18 +214,25 @@ def start_route_counts(raw: DataFrame, target: str, checkpoint: str, trigger: di
 
 def start_airport_upsert(raw: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
                          ) -> StreamingQuery:
-    """Keep ``target/airports`` holding one current row per airport code.
+    """Merge airports into the dimension published under ``target``, one row per code.
 
-    The winning row of a code has the greatest ``loaded_at``, then the
-    greatest ``(city, state)`` (a null being least). The state store holds one
-    winner per code and merges every batch into it; the stored dimension,
-    whose size is the number of airports, is rewritten after each batch.
+    The row with the greatest ``loaded_at`` wins, then the greatest
+    ``(city, state)`` (a null being least). ``loaded_at`` is stored beside
+    them, so the result does not depend on how rows fall into batches, and a
+    replayed batch changes nothing. Airports stored before the stream began
+    stay; without a ``loaded_at`` of their own, any streamed row replaces them.
     """
     stacked = stack_roles(completed_flights(raw), [ORIGIN_ROLE, DEST_ROLE], keep=["loaded_at"]) \
         .withColumn("city", first_token("city"))
-    winners = stacked.groupBy("id").agg(F.max(F.struct("loaded_at", "city", "state")).alias("w"))
-    current = winners.select("id", F.col("w.city").alias("city"), F.col("w.state").alias("state"))
-    return _start(current, checkpoint, "complete", _overwrite(f"{target}/airports"), trigger)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if AIRPORTS_TABLE in current_versions(spark, target):
+            batch = batch.unionByName(stored_table(spark, target, AIRPORTS_TABLE), allowMissingColumns=True)
+        merged = batch.groupBy("id").agg(F.max(F.struct("loaded_at", "city", "state")).alias("newest")) \
+            .select("id", "newest.city", "newest.state", "newest.loaded_at")
+        full_refresh(spark, target, [lambda _: {AIRPORTS_TABLE: merged}])
+    return _start(stacked, checkpoint, "append", sink, trigger)
 
 
 # --------------------------------------------------------------------------
@@ -193,39 +240,46 @@ def start_airport_upsert(raw: DataFrame, target: str, checkpoint: str, trigger:
 # --------------------------------------------------------------------------
 
 def start_daily_late_share(raw: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-                           allowed_disorder: str = "0 seconds") -> StreamingQuery:
+                           allowed_disorder: str = "1 hour") -> StreamingQuery:
     """Per flight date: counted departures and late departures, each day emitted once.
 
     A row counts when its flight completed, its delay is known and it landed
     before midnight at the start of the flight date plus the allowance;
-    later rows never count. Rows equal in every column count once. The
-    watermark follows the landing time, so a day closes once rows landing
-    after its deadline arrive; ``allowed_disorder`` tolerates rows that
-    arrive out of landing order by that much.
+    later rows never count. Rows equal in every column count once. A day is
+    emitted to ``target/daily_late_share`` once a row landed
+    ``allowed_disorder`` after the day's deadline; until then its counts are
+    kept in ``target/open_days``. Rows may arrive out of landing order by
+    ``allowed_disorder``. ``read_daily_late_share`` reads the result.
     """
-    day = parse_date("fl_date")
-    deadline_ntz = F.to_timestamp_ntz(day.cast("string")) + F.expr(f"INTERVAL {DAILY_ALLOWANCE_DAYS} DAYS")
-    # The watermark must follow every landed row, counted or not, so a day
-    # closes as soon as rows landing after its deadline arrive. Spark moves
-    # filters that do not mention the event-time column below the watermark,
-    # so the counting rule is phrased through that column to stay above it.
-    landed = raw.withColumn("event_ts", F.col("loaded_at").cast("timestamp")) \
-        .withWatermark("event_ts", allowed_disorder)
-    rule = (reads_as("cancelled", 0) & reads_as("diverted", 0) & F.col("dep_delay").isNotNull()
-            & (F.col("loaded_at") < deadline_ntz))
-    counted = landed.filter(F.when(F.col("event_ts").isNotNull(), rule).otherwise(F.lit(False)))
-    stamped = counted.dropDuplicates([*RAW_COLUMNS, "source_file", "loaded_at", "event_ts"])
-    rows = stamped.select(
-        "event_ts",
-        day.alias("fl_date"),
-        (to_int("dep_delay") > 0).cast("int").alias("is_late"),
-        F.unix_millis(deadline_ntz.cast("timestamp")).alias("deadline_ms"))
-    closed = rows.groupBy("fl_date").applyInPandasWithState(
-        close_days, DAILY_SCHEMA, DAILY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    landed = raw.withColumn("landed_at", F.col("loaded_at").cast("timestamp")) \
+        .withWatermark("landed_at", allowed_disorder) \
+        .dropDuplicates([*RAW_COLUMNS, "source_file", "loaded_at", "landed_at"])
+    deadline = F.to_timestamp_ntz(F.col("fl_date").cast("string")) + F.expr(f"INTERVAL {DAILY_ALLOWANCE_DAYS} DAYS")
+    counts = (reads_as("cancelled", 0) & reads_as("diverted", 0) & F.col("dep_delay").isNotNull()
+              & (F.col("loaded_at") < deadline))
+    rows = landed.withColumn("fl_date", parse_date("fl_date")).select(
+        "fl_date", "loaded_at", counts.alias("counts"), (to_int("dep_delay") > 0).alias("is_late"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/daily_late_share/batch_id={batch_id}")
-    return _start(closed, checkpoint, "append", sink, trigger)
+        # At most one row per flight date from here on.
+        days = batch.groupBy("fl_date").agg(
+            F.count_if("counts").alias("flights"), F.count_if(F.col("counts") & F.col("is_late")).alias("late_flights"),
+            F.max("loaded_at").alias("last_landed")).persist()
+        clock = days.agg(F.max("last_landed") - F.expr(f"INTERVAL {allowed_disorder}")).first()[0]
+        is_open = F.lit(True) if clock is None else deadline > F.lit(str(clock)).cast("timestamp_ntz")
+        totals = _add_to_totals(days.filter("flights > 0").drop("last_landed"), f"{target}/open_days", batch_id,
+                                ["fl_date"]).persist()
+        _write_batch(totals.filter(~is_open), f"{target}/daily_late_share", batch_id)
+        _write_batch(totals.filter(is_open), f"{target}/open_days", batch_id)
+        totals.unpersist()
+        days.unpersist()
+    return _start(rows, checkpoint, "append", sink, trigger)
+
+
+def read_daily_late_share(spark: SparkSession, target: str, at_end: bool = False) -> DataFrame:
+    """Days emitted so far; ``at_end`` closes the days still open, when no more rows will land."""
+    closed = read_batches(spark, f"{target}/daily_late_share")
+    return closed.unionByName(read_latest_batch(spark, f"{target}/open_days")) if at_end else closed
 
 
 # --------------------------------------------------------------------------
@@ -276,24 +330,22 @@ def run_stream_ingest_silver(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stream_departure_counts(spark: SparkSession, root: str) -> DataFrame:
     target = _run(spark, root, "stream_departure_counts", start_departure_counts)
-    return spark.read.parquet(f"{target}/departure_counts").select(
-        "origin_airport_id", F.col("departures").cast("bigint"))
+    return read_latest_batch(spark, f"{target}/departure_counts")
 
 
 def run_stream_route_counts(spark: SparkSession, root: str) -> DataFrame:
     target = _run(spark, root, "stream_route_counts", start_route_counts)
-    return spark.read.parquet(f"{target}/route_counts").select(
-        "origin_airport_id", "dest_airport_id", F.col("flights").cast("bigint"))
+    return read_latest_batch(spark, f"{target}/route_counts")
 
 
 def run_stream_airport_upsert(spark: SparkSession, root: str) -> DataFrame:
     target = _run(spark, root, "stream_airport_upsert", start_airport_upsert)
-    return spark.read.parquet(f"{target}/airports").select("id", "city", "state")
+    return stored_table(spark, target, AIRPORTS_TABLE).select("id", "city", "state")
 
 
 def run_stream_daily_late_share(spark: SparkSession, root: str) -> DataFrame:
     target = _run(spark, root, "stream_daily_late_share", start_daily_late_share)
-    return read_batches(spark, f"{target}/daily_late_share").select("fl_date", "flights", "late_flights")
+    return read_daily_late_share(spark, target, at_end=True)
 
 
 def run_stream_load_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.operators.graph import pagerank
 from contrail.plans import estimates, learning, network
@@ -99,13 +100,29 @@ def test_heavy_routes_bounds(spark, data_dir):
     assert all(counts[k] >= 0.0015 * n and abs(v - counts[k]) <= 0.0002 * n for k, v in got.items())
 
 
-def test_classifier_reports_both_splits(spark, data_dir):
-    out = {r.split: r for r in learning.run_late_departure_classifier(spark, f"{data_dir}/sf0.01").collect()}
-    assert set(out) == {"train", "test"}
+def test_classifier_learns_a_carrier_that_is_always_late(spark, data_dir):
+    facts = spark.read.parquet(f"{data_dir}/sf0.01/flight_facts.parquet")
+    # Delays made up for this test: one carrier is always late, all others never.
+    late = facts.groupBy("op_unique_carrier").count().orderBy(F.desc("count")).first()[0]
+    facts = facts.withColumn("dep_delay", F.when(F.col("op_unique_carrier") == late, 5).otherwise(-5))
+    out = {r.split: r for r in learning.late_departure_classifier(facts).collect()}
     total = out["train"].flights + out["test"].flights
-    assert 0.15 * total < out["test"].flights < 0.25 * total
-    for r in out.values():
-        assert 0.0 <= r.accuracy <= 1.0 and 0.0 <= r.area_under_roc <= 1.0
+    assert total == facts.count() and 0.15 * total < out["test"].flights < 0.25 * total
+    assert all(r.area_under_roc > 0.99 and r.accuracy > 0.99 > r.baseline_accuracy for r in out.values())
+
+
+def test_arrival_forecast_halves_the_error_of_the_departure_delay(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        facts = spark.read.parquet(f"{data_dir}/{folder}/flight_facts.parquet")
+        found = learning.arrival_delay_forecast(facts)
+        later = facts.filter(F.col("fl_date") > F.lit(facts.agg(F.date_sub(F.max("fl_date"), 30)).first()[0]))
+        assert found.count() == later.count() and found.filter("forecast is null").isEmpty()
+        ours, theirs = found.select("id", "forecast").join(later, "id").agg(
+            F.avg(F.abs(F.col("forecast") - F.col("arr_delay"))).alias("ours"),
+            F.avg(F.abs(F.col("dep_delay") - F.col("arr_delay"))).alias("theirs")).first()
+        assert ours <= theirs / 2
+    with pytest.raises(ValueError):
+        learning.arrival_delay_forecast(later)
 
 
 def test_components_and_levels_on_built_graph(spark):

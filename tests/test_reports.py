@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from contrail.plans import checks, reports, silver
+from contrail.plans import checks, planning, reports, silver
 from oracle import assert_same
 
 REPORTS = [
@@ -20,6 +20,8 @@ CHECKS = [
 ]
 CASES = {n: (getattr(reports, f"run_{n}"), getattr(reports, f"{n.upper()}_SQL")) for n in REPORTS}
 CASES.update({n: (getattr(checks, f"run_{n}"), getattr(checks, f"{n.upper()}_SQL")) for n in CHECKS})
+CASES["airport_peak_takeoffs"] = (planning.run_airport_peak_takeoffs, planning.AIRPORT_PEAK_TAKEOFFS_SQL)
+CASES["one_stop_connections"] = (planning.run_one_stop_connections, planning.ONE_STOP_CONNECTIONS_SQL)
 CASES["redelivery_lag"] = (silver.run_redelivery_lag, silver.REDELIVERY_LAG_SQL)
 
 

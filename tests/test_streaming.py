@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from contrail.sources.files import full_refresh, stored_table
 from contrail.streaming import flights as st
 from oracle import assert_same
 
@@ -43,13 +44,13 @@ STREAMS = {
     "stream_ingest_silver": (st.start_silver_ingest, st.STREAM_INGEST_SILVER_SQL,
                              lambda sp, t: st.read_batches(sp, f"{t}/silver_flights")),
     "stream_departure_counts": (st.start_departure_counts, st.STREAM_DEPARTURE_COUNTS_SQL,
-                                lambda sp, t: sp.read.parquet(f"{t}/departure_counts")),
+                                lambda sp, t: st.read_latest_batch(sp, f"{t}/departure_counts")),
     "stream_route_counts": (st.start_route_counts, st.STREAM_ROUTE_COUNTS_SQL,
-                            lambda sp, t: sp.read.parquet(f"{t}/route_counts")),
+                            lambda sp, t: st.read_latest_batch(sp, f"{t}/route_counts")),
     "stream_airport_upsert": (st.start_airport_upsert, st.STREAM_AIRPORT_UPSERT_SQL,
-                              lambda sp, t: sp.read.parquet(f"{t}/airports")),
+                              lambda sp, t: stored_table(sp, t, "airports_table").drop("loaded_at")),
     "stream_daily_late_share": (st.start_daily_late_share, st.STREAM_DAILY_LATE_SHARE_SQL,
-                                lambda sp, t: st.read_batches(sp, f"{t}/daily_late_share")),
+                                lambda sp, t: st.read_daily_late_share(sp, t, at_end=True)),
     "stream_load_audit": (st.start_load_audit, st.STREAM_LOAD_AUDIT_SQL,
                           lambda sp, t: sp.read.parquet(f"{t}/load_audit")),
 }
@@ -125,3 +126,53 @@ def test_an_unreadable_flag_counts_as_not_cancelled(spark, data_dir):
     rows = spark.read.parquet(f"{data_dir}/sf0.001/flight_rows.parquet").limit(50)
     unreadable = rows.withColumn("cancelled", F.lit(""))  # made up for this test
     assert silver.status_rates(unreadable).agg(F.sum("cancelled")).first()[0] == 0
+
+
+def test_daily_share_takes_files_out_of_landing_order(spark, landing):
+    work, folder = landing
+    _feed(work, folder, PARTS)
+    rows = spark.read.parquet(folder)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for number in (2, 0, 3, 1):  # files appear in this order, one micro-batch each
+        part = rows.filter(F.pmod(F.month("loaded_at"), F.lit(4)) == number)
+        part.coalesce(1).write.mode("append").parquet(f"{run}/landing")
+        raw = st.raw_stream(spark, f"{run}/landing")
+        st.start_daily_late_share(raw, f"{run}/t", f"{run}/c", allowed_disorder="500 days").awaitTermination()
+    found = st.read_daily_late_share(spark, f"{run}/t", at_end=True)
+    assert_same(found, st.STREAM_DAILY_LATE_SHARE_SQL, folder, sources={"flight_rows": f"{folder}/*.parquet"})
+
+
+def test_days_are_emitted_once_when_their_allowance_has_passed(spark, landing):
+    work, folder = landing
+    _feed(work, folder, PARTS)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = st.raw_stream(spark, folder, max_files_per_trigger=1)
+    st.start_daily_late_share(raw, f"{run}/t", f"{run}/c").awaitTermination()
+    emitted = spark.read.parquet(f"{run}/t/daily_late_share")
+    assert emitted.count() == emitted.select("fl_date").distinct().count() > 300
+    assert emitted.select("batch_id").distinct().count() == PARTS
+
+
+def test_upsert_keeps_airports_that_the_stream_does_not_mention(spark, data_dir):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/flight_rows.parquet")
+    known = rows.filter("cancelled = '0' and diverted = '0'").first()["origin"]
+    # Airports made up for this test: one the stream lacks, one that it replaces.
+    before = spark.createDataFrame([("???", "Old Town", "Nowhere"), (known, "Old Name", "Nowhere")],
+                                   "id string, city string, state string")
+    full_refresh(spark, f"{run}/t", [lambda _: {"airports_table": before}])
+    raw = st.raw_stream(spark, f"{data_dir}/sf0.001", pattern="flight_rows.parquet")
+    st.start_airport_upsert(raw, f"{run}/t", f"{run}/c").awaitTermination()
+    found = {r.id: r.city for r in stored_table(spark, f"{run}/t", "airports_table").collect()}
+    assert found["???"] == "Old Town" and found[known] != "Old Name"
+
+
+def test_a_lenient_ingest_skips_unreadable_flags(spark, data_dir):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/flight_rows.parquet").limit(50)
+    flag = F.when(F.col("dep_delay").cast("double") > 0, F.lit("?")).otherwise(F.col("cancelled"))  # made up for this test
+    rows.withColumn("cancelled", flag).write.parquet(f"{run}/landing")
+    raw = st.raw_stream(spark, f"{run}/landing")
+    st.start_silver_ingest(raw, f"{run}/t", f"{run}/c", strict=False).awaitTermination()
+    found = st.read_batches(spark, f"{run}/t/silver_flights")
+    assert 0 < found.count() < 50 and found.filter("dep_delay > 0").isEmpty()
