@@ -11,9 +11,13 @@ Buckets are worked on in blocks of bounded size, so a bucket that holds a third
 vectors is spread over many tasks. Each block returns the best few per query. Equal vectors
 in a block are scored once, which makes ties exact.
 
+Vectors of very unequal length, or very few of them, can leave a query with too few buckets
+that hold anything. Queries that found less than they asked for are compared with all vectors.
+
 Defined results: vectors that are null, zero, of another length than most, or that hold a
 null or non-finite component take no part, neither as query nor as neighbour. Ties go to the
-smaller id. A query with fewer neighbours than asked for gets all that were found.
+smaller id. With fewer other vectors than asked for, a query gets all of them. Rows repeated
+in full count once.
 """
 
 from __future__ import annotations
@@ -126,6 +130,8 @@ def best_in_block(queries: pd.DataFrame, rows: pd.DataFrame, count: int) -> pd.D
         ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"])
         distinct, kind = np.unique(vectors, axis=0, return_inverse=True)
         by_kind = np.argsort(kind.ravel(), kind="stable")  # ids ascend within a kind
+        repeated = (np.diff(kind.ravel()[by_kind]) == 0) & (np.diff(ids[by_kind]) == 0)
+        by_kind = by_kind[np.concatenate(([True], ~repeated))]
         starts = np.searchsorted(kind.ravel()[by_kind], np.arange(len(distinct) + 1))
         asked = _matrix(queries["vector"])
         take = min(len(distinct), count + 1)
@@ -144,6 +150,16 @@ def best_in_block(queries: pd.DataFrame, rows: pd.DataFrame, count: int) -> pd.D
     return pd.DataFrame(found, columns=["query_id", "ids", "scores"])
 
 
+def _best(queries: DataFrame, rows: DataFrame, blocks: list[str], count: int) -> DataFrame:
+    """The ``count`` best over all blocks: ``(query_id, rank, id, score)``."""
+    found = queries.groupBy(*blocks).cogroup(rows.groupBy(*blocks)).applyInPandas(
+        lambda q, r: best_in_block(q, r, count), "query_id long, ids array<long>, scores array<double>")
+    merged = found.select("query_id", F.inline(F.arrays_zip("ids", "scores"))).toDF("query_id", "id", "score").distinct()
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count) \
+        .select("query_id", "rank", "id", "score")
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has only finite components and is not zero."""
     odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -172,20 +188,25 @@ def nearest(embeddings: DataFrame, queries: Column, count: int = 20, id_column:
     key = ["table", "bucket"]
     sizes = stored.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")).join(
         probes.groupBy(*key).agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("query_blocks")), key)
-    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    one_of = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
-    blocks = [*key, "block", "query_block"]
-    ours = stored.join(sizes, key).select("id", "vector", *key, one_of("blocks").alias("block"),
-                                          each("query_blocks").alias("query_block"))
-    asked = probes.join(sizes, key).select("id", "vector", *key, each("blocks").alias("block"),
-                                           one_of("query_blocks").alias("query_block"))
-    found = asked.groupBy(*blocks).cogroup(ours.groupBy(*blocks)).applyInPandas(
-        lambda q, r: best_in_block(q, r, count), "query_id long, ids array<long>, scores array<double>")
-    merged = found.select("query_id", F.inline(F.arrays_zip("ids", "scores"))).toDF("query_id", id_column, "score") \
-        .distinct()
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), id_column)
-    return merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count) \
-        .select("query_id", "rank", id_column, "score")
+    each = lambda blocks: F.explode(F.sequence(F.lit(0), blocks - 1))
+    one_of = lambda blocks: F.pmod(F.xxhash64("id"), blocks).cast("int")
+    row_blocks, query_blocks = F.col("blocks"), F.col("query_blocks")
+    ours = stored.join(sizes, key).select("id", "vector", *key, one_of(row_blocks).alias("block"),
+                                          each(query_blocks).alias("query_block"))
+    asked = probes.join(sizes, key).select("id", "vector", *key, each(row_blocks).alias("block"),
+                                           one_of(query_blocks).alias("query_block"))
+    best = pin(_best(asked, ours, [*key, "block", "query_block"], count))
+
+    served = best.groupBy("query_id").count().filter(F.col("count") >= min(count, size["rows"] - 1))
+    short = rows.filter("asked").join(served, F.col("id") == F.col("query_id"), "left_anti").select("id", "vector")
+    lacking = short.count()
+    if lacking:
+        row_blocks, query_blocks = F.lit(-(-size["rows"] // BLOCK_ROWS)), F.lit(-(-lacking // BLOCK_QUERIES))
+        ours = stored.filter("table = 0").select("id", "vector", one_of(row_blocks).alias("block"),
+                                                 each(query_blocks).alias("query_block"))
+        asked = short.select("id", "vector", each(row_blocks).alias("block"), one_of(query_blocks).alias("query_block"))
+        best = best.join(served, "query_id", "left_semi").unionByName(_best(asked, ours, ["block", "query_block"], count))
+    return best.withColumnRenamed("id", id_column)
 
 
 def run_nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,6 +96,24 @@ def test_neighbours_recall_and_exact_ties(spark):
     assert reached >= 0.9 * 300 and set(found["query_id"]) == set(range(0, 600, 20))
 
 
+def test_every_query_gets_its_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 10)
+    random = np.random.default_rng(4)
+    one_long = random.standard_normal((500, 16))
+    one_long[7] *= 1e4
+    for vectors, count in ((one_long, 20), (random.standard_normal((12, 16)), 11)):
+        rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+        frame = spark.createDataFrame(rows + rows[:1] * 30, "vec_id long, embedding array<double>")
+        found = neighbours.nearest(frame, F.lit(True)).toPandas()
+        assert found.groupby("query_id").size().tolist() == [count] * len(vectors)
+        if len(vectors) == 12:
+            scores = vectors @ vectors.T
+            np.fill_diagonal(scores, -np.inf)
+            best = found.sort_values(["query_id", "rank"])["vec_id"].to_numpy().reshape(12, 11)
+            assert (best == np.argsort(-scores, axis=1)[:, :11]).all()
+
+
 def test_odd_rows_and_empty_tables(spark, odd_documents, no_documents):
     benchmark = spark.createDataFrame([], "item_id int, text string")
     for documents in (odd_documents, no_documents):
