@@ -13,7 +13,8 @@ never too few. Hits that lie close together travel as one row with the hashes of
 words around them, so texts are not read again.
 
 Defined results: a null or empty text contains nothing and is found nowhere. Words are
-runs of letters, digits and non-ASCII characters, in whatever case. Benchmark texts
+what white space and punctuation of any script leave, in whatever case; in scripts written
+without spaces, such as Chinese, Japanese and Thai, each character is a word. Benchmark texts
 shorter than ``WINDOW`` are compared as a whole; those of fewer than six words say too
 little and are not looked for.
 """
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import words
@@ -41,6 +42,16 @@ AGREEING = 0.8
 TABLE_BITS = 26
 
 SEPARATORS = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
+UNSPACED = ("Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tai_Le", "New_Tai_Lue",
+            "Tai_Tham", "Tai_Viet", "Javanese", "Balinese")
+#: Separators beyond ASCII, or (group 1) a character of these scripts with its marks.
+APART = (r"[\x{80}-\x{10FFFF}&&[\p{IsPunctuation}\p{IsWhite_Space}\x{200B}]]"
+         r"|([\x{80}-\x{10FFFF}&&[" + "".join(rf"\p{{Is{script}}}" for script in UNSPACED) + r"]]\p{M}*)")
+
+
+def spaced(text: Column) -> Column:
+    """The text in lower case, with ASCII separators between all its words."""
+    return F.regexp_replace(F.lower(text), APART, " $1 ")
 
 
 def _hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -155,14 +166,14 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_colum
 
     One row per document and benchmark text, for the passage with the most agreeing words.
     """
-    items = benchmark.select(F.col(item_column).alias("id"), F.lower(F.col(item_text_column)).alias("text"))
+    items = benchmark.select(F.col(item_column).alias("id"), spaced(F.col(item_text_column)).alias("text"))
     item_type = items.schema["id"].dataType.simpleString()
     items = pin(items.mapInArrow(_benchmark_rows, f"item {item_type}, item_words array<long>, "
                                                   "seeds array<struct<seed: long, item_at: int>>")
                 .withColumn("row", F.monotonically_increasing_id()))
     item_seeds = items.select("row", F.inline("seeds"))
 
-    texts = documents.select(F.col(id_column).alias("id"), F.lower(F.col(text_column)).alias("text"))
+    texts = documents.select(F.col(id_column).alias("id"), spaced(F.col(text_column)).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     runs = pin(texts.mapInArrow(_document_rows(_bit_table(item_seeds)), f"id {id_type}, begin int, around array<long>, "
                                                                         "seeds array<struct<seed: long, at: int>>")

@@ -74,6 +74,20 @@ def test_passages_with_changed_words_are_found(spark):
     assert (found[0].first_word, found[0].end_word, found[0].agreeing_words) == (50, 80, 30)
 
 
+def test_passages_without_ascii_separators_are_found(spark):
+    # Strings of characters in code order, not real sentences.
+    chinese, japanese = ("".join(chr(first + k) for k in range(40)) for first in (0x4E00, 0x3042))
+    thai = "".join(chr(0x0E01 + k) + "\u0E34" for k in range(40))
+    plain = [f"w{k}" for k in range(30)]
+    items = [chinese, japanese, thai, " ".join(plain)]
+    copies = [f"\u4E8C{chinese[:9]}\u3002{chinese[9:]}", f"\u3042\u3044{japanese}", f"\u0E2D{thai}",
+              "\u2014".join(plain[:15]) + "\u00A0" + "\u2019".join(plain[15:])]
+    documents = spark.createDataFrame(list(enumerate(copies)), "doc_id int, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = decontamination.find_benchmark_passages(documents, benchmark).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.item_id, r.agreeing_words) for r in found] == [(0, 0, 40), (1, 1, 40), (2, 2, 40), (3, 3, 30)]
+
+
 def test_neighbours_recall_and_exact_ties(spark):
     random = np.random.default_rng(1)
     vectors = random.standard_normal((600, 16)) * random.uniform(0.5, 2, (600, 1))
