@@ -7,7 +7,7 @@ word. So a text that switches languages gets a label for each word, and the text
 the one with the largest sum.
 
 The model is trained on a bounded sample: at most ``LINES`` lines of each language, chosen by
-hash and weighted to be equally many. Single-language lines say nothing about switches, so
+hash and weighted to be equally many; longer lines are cut at white space. Single-language lines say nothing about switches, so
 training strings together runs of words from different languages.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0. Without any
@@ -29,6 +29,8 @@ from contrail.plans.tables import table_file
 UNKNOWN = "und"
 LINES = 600
 LINE_LENGTH = 2000
+#: A line, or as much of it as fits ``LINE_LENGTH``, up to white space if there is any.
+LINE = rf"[^\n]{{1,{LINE_LENGTH}}}(?=\s|$)|[^\n]{{1,{LINE_LENGTH}}}"
 CHAIN = 128
 #: Rows of each feature table; row ``BUCKETS`` stays 0.
 BUCKETS = 1 << 15
@@ -179,16 +181,16 @@ def label_texts(texts: pa.Array, field: Field) -> tuple[np.ndarray, np.ndarray,
 def learn_languages(documents: DataFrame, language_column: str = "lang", text_column: str = "text") -> Field:
     """Train on a sample of lines of the labelled documents given."""
     known = documents.select(F.col(language_column).cast("string").alias("language"), F.col(text_column).alias("text")) \
-        .dropna()
+        .filter(F.col("language").isNotNull() & F.col("text").rlike("\\p{L}"))
     counts = {row["language"]: row["count"] for row in known.groupBy("language").count().collect()}
     if not counts:
         return Field([], np.zeros((2 * BUCKETS + 1, 0), dtype=np.float32), np.zeros((0, 0)))
     # About ten documents for each line that is kept, so that no document dominates.
     chance = F.create_map(*(F.lit(x) for language, count in counts.items()
                             for x in (language, min(1.0, 10 * LINES / count))))
-    line = F.explode(F.split("text", "\n")).alias("line")
+    line = F.explode(F.regexp_extract_all("text", F.lit(LINE), F.lit(0))).alias("line")
     lines = known.filter(F.rand(seed=4) < chance[F.col("language")]).select("language", line) \
-        .filter(F.length("line").between(1, LINE_LENGTH) & F.col("line").rlike("\\p{L}"))
+        .filter(F.col("line").rlike("\\p{L}"))
     order = Window.partitionBy("language").orderBy(F.xxhash64("line"), "line")
     rows = lines.distinct().withColumn("place", F.row_number().over(order)).filter(F.col("place") <= LINES).collect()
     chosen: dict[str, list[str]] = {}

@@ -73,6 +73,16 @@ def test_language_switches_inside_a_text():
     assert switches.tolist() == [1, 0, 0, 0] and best[1:].tolist() == [0, -1, -1] and share[0] < 0.8
 
 
+def test_languages_of_long_lines_are_learned(spark):
+    # Invented sentences of three small languages; the third one has no white space.
+    texts = {"aa": "the cat with thing and other wings ", "bb": "zu kolk mok dolko zolk und pok ", "cc": "ñañöñüñé"}
+    documents = spark.createDataFrame([(lang, text * 500) for lang, text in texts.items()], "lang string, text string")
+    field = language.learn_languages(documents)
+    assert field.languages == ["aa", "bb", "cc"]
+    found = documents.select("lang", language.language_of(F.col("text"), field).alias("found")).collect()
+    assert all(r["lang"] == r["found"]["lang_pred"] for r in found if r["lang"] != "cc")
+
+
 def test_language_on_held_out_documents(spark, data_dir):
     found = language.run_language_id(spark, f"{data_dir}/sf0.01") \
         .join(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "lang"), "doc_id") \
