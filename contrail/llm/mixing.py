@@ -72,9 +72,11 @@ def plan_mix(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     sources = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")).withColumn(
         "weight", F.element_at(F.array(*map(F.lit, weights)), (F.pmod(place, F.lit(len(weights))) + 1).cast("int")))
+    # Rounded first, so that a target just below a whole repetition is one.
+    goal = F.round("target").cast("long")
     targets = water_fill(pin(sources), max_epochs).withColumn(
-        "whole", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))).withColumn(
-        "part", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long"))
+        "whole", F.coalesce(F.floor(F.try_divide(goal, F.col("source_size"))), F.lit(0))).withColumn(
+        "part", goal - F.col("whole") * F.col("source_size"))
 
     same = F.col("s.source").eqNullSafe(F.col("t.source"))
     slice_order = Window.partitionBy("source").orderBy("slice")

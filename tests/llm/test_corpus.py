@@ -36,6 +36,16 @@ def test_targets_are_filled_and_met(spark):
     assert abs(repeated * 10 - sum(sizes.values())) <= 10 * len(sizes)
 
 
+def test_a_target_just_below_a_whole_repetition_is_met(spark):
+    rows = [(k, "a", "w " * 2) for k in range(1187)] + [(5000 + k, "b", "w") for k in range(949)]
+    documents = spark.createDataFrame(rows, "doc_id int, source string, text string")
+    found = mixing.mix_sources(documents).join(documents.select("doc_id", "source"), "doc_id")
+    sums = {r["source"]: (r["target"], r["taken"]) for r in
+            found.groupBy("source").agg(F.max("target").alias("target"), F.sum("taken").alias("taken")).collect()}
+    assert 2373.5 < sums["a"][0] < 2374 and sums["a"][1] == 2374 and sums["b"][1] == 949
+    assert mixing.repeat_documents(documents).count() == len(rows)
+
+
 def test_shards_are_even_gapless_and_keep_equal_texts_together(spark):
     texts = [f"text {k} " + "x" * (k % 90) for k in range(4000)] + ["copied"] * 2000 + ["twice"] * 2
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
