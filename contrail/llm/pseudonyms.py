@@ -19,7 +19,11 @@ from __future__ import annotations
 import datetime
 import re
 import secrets
+import sys
+import unicodedata
+from collections import defaultdict
 from collections.abc import Callable
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -31,10 +35,15 @@ from contrail.plans.tables import table_file
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
-EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
+_MARKS = {k for k in range(sys.maxunicode + 1) if unicodedata.category(chr(k))[0] == "M"}
+#: Ranges of the marks that belong to letters of many scripts, which ``\\w`` lacks.
+MARKS = "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(sorted(k for k in _MARKS if k - 1 not in _MARKS),
+                                                     sorted(k for k in _MARKS if k + 1 not in _MARKS)))
+EMAIL = re.compile(rf"(?<![\w{MARKS}.+-])([\w{MARKS}.+-]+)@[\w{MARKS}-]+(?:\.[\w{MARKS}-]+)*"
+                   rf"\.(?:[^\W\d_][{MARKS}]*){{2,}}")
 #: Long digit runs, dotted addresses, dates and phone numbers; the group name is the kind.
 NUMBER = re.compile(
-    r"(?<![\w.])(?:(?P<card>\d{4}(?:[ -]\d{4}){3}|\d{13,19})(?!\w)"
+    r"(?<![\w.])(?:(?P<card>\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\w)"
     r"|(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)"
     r"|(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?!\w))"
     r"|(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{2} ?\d(?: ?\d\d){4}"
@@ -58,13 +67,29 @@ def permute(value: int, size: int, key: bytes, tweak: str) -> int:
             return value
 
 
+@lru_cache(maxsize=1)
+def _other_letters() -> dict[str, str]:
+    """For each letter, digit and mark outside ``LETTERS``, all those of its script and category."""
+    groups = defaultdict(list)
+    for c in map(chr, range(0x80, sys.maxunicode + 1)):
+        if (c.isalnum() or ord(c) in _MARKS) and not any(c in letters for letters in LETTERS):
+            groups[unicodedata.name(c, "").split(" ")[0], unicodedata.category(c)].append(c)
+    rare = [c for group in groups.values() if len(group) < 10 for c in group]
+    alphabets = ["".join(group) for group in (rare, *(g for g in groups.values() if len(g) >= 10))]
+    return {c: letters for letters in alphabets for c in letters}
+
+
+def _alphabet(c: str) -> str | None:
+    return next((letters for letters in LETTERS if c in letters), None) or (None if c.isascii() else _other_letters().get(c))
+
+
 def permute_characters(text: str, key: bytes, kind: str) -> str:
-    """Permute digits among digits and letters among letters of their case; other characters stay."""
-    places = [(i, letters) for i, c in enumerate(text) for letters in LETTERS if c in letters]
+    """Permute digits among digits and letters among letters of their script and case; other characters stay."""
+    places = [(i, letters) for i, c in enumerate(text) if (letters := _alphabet(c))]
     value, size = 0, 1
     for i, letters in places:
         value, size = value * len(letters) + letters.index(text[i]), size * len(letters)
-    form = "".join(str(next((k for k, letters in enumerate(LETTERS) if c in letters), c)) for c in text)
+    form = "".join(str(LETTERS.index(a)) if (a := _alphabet(c)) in LETTERS else a[0] if a else c for c in text)
     value, out = permute(value, size, key, f"{kind}:{form}"), list(text)
     for i, letters in reversed(places):
         value, digit = divmod(value, len(letters))

@@ -94,6 +94,24 @@ def test_pseudonyms_keep_format_and_links():
     assert pseudonyms.pseudonymise(invalid, KEY)[0] == invalid
 
 
+def test_names_in_every_script_and_all_card_groupings_are_replaced():
+    # All names are invented; the card number is a made-up one with a valid check digit.
+    names = ["иван.петров", "νίκος", "Émile", "राहुल", "王小明", "jose\u0301", "ő", "µ"]
+    changed = []
+    for name in names:
+        text, counts = pseudonyms.pseudonymise(f"to {name}@mail.example now", KEY)
+        changed.append(text.removeprefix("to ").removesuffix("@mail.example now"))
+        assert counts["email"] == 1 and len(changed[-1]) == len(name)
+        assert not any(a == b for a, b in zip(name, changed[-1]) if a != ".") or len(name) > 3 and changed[-1] != name
+    assert len({pseudonyms.permute_characters(a + b, KEY, "email") for a in "абвгд" for b in "абвгд"}) == 25
+    digits = "37828224631000"
+    card = digits + pseudonyms.check_digit(digits)
+    for sign in " -":
+        text = f"{card[:4]}{sign}{card[4:10]}{sign}{card[10:]}"
+        new, counts = pseudonyms.pseudonymise(text, KEY)
+        assert counts["card"] == 1 and new != text and [len(p) for p in new.split(sign)] == [4, 6, 5]
+
+
 def test_odd_rows_and_empty_tables(spark, odd_documents, no_documents, tokenizer):
     vocabulary = token_counts.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     for documents in (odd_documents, no_documents):
