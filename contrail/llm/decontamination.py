@@ -15,13 +15,14 @@ words around them, so texts are not read again.
 Defined results: a null or empty text contains nothing and is found nowhere. Words are
 what white space and punctuation of any script leave, in whatever case; in scripts written
 without spaces, such as Chinese, Japanese and Thai, each character is a word. Benchmark texts
-shorter than ``WINDOW`` are compared as a whole; those of fewer than six words say too
-little and are not looked for.
+shorter than ``WINDOW`` are compared as a whole, by masks of their own length; in those of
+fewer than five words every word must agree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,8 @@ MASKS = ("111111", "1101111", "1110111", "1100010111")
 #: Words compared at once, and the part of them that must agree.
 WINDOW = 13
 AGREEING = 0.8
+#: A text shorter than ``WINDOW`` is cut into so many parts; its masks ignore one for each word that may differ.
+PARTS = 5
 #: Size of the bit table: 2**26 bits are 8 MB, for any benchmark.
 TABLE_BITS = 26
 
@@ -60,15 +63,40 @@ def _hashed_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield words.word_hashes(found), found.bounds
 
 
-def _seeds(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask, its hash at every place and whether the window stays within one text."""
-    end = np.repeat(bounds[1:], np.diff(bounds))
+def short_masks(length: int) -> list[str]:
+    """Masks for a whole text of fewer than ``WINDOW`` words."""
+    differing = length - int(np.ceil(AGREEING * length))
+    return ["".join("0" if k * PARTS // length in ignored else "1" for k in range(length))
+            for ignored in itertools.combinations(range(PARTS), differing)]
+
+
+def _seeds(hashes: np.ndarray, bounds: np.ndarray, lengths: Iterable[int],
+           whole: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each mask, its hash at every place and whether it counts there.
+
+    It counts where it stays within one text. Masks for texts of the given short ``lengths`` count,
+    if ``whole``, only where they cover a whole text.
+    """
+    sizes = np.diff(bounds)
+    end = np.repeat(bounds[1:], sizes)
     for number, mask in enumerate(MASKS):
-        total = np.zeros(max(0, len(hashes) - len(mask) + 1), dtype=np.uint64)
-        for k, used in enumerate(mask):
-            if used == "1":
-                total = total * words.SHINGLE_BASE + hashes[k:k + len(total)]
-        yield words.mix(total, 10 + number), np.arange(len(total)) + len(mask) <= end[:len(total)]
+        yield _masked(hashes, end, mask, 10 + number)
+    for length in lengths:
+        for number, mask in enumerate(short_masks(length)):
+            before = mask.index("1")
+            seeds, valid = _masked(hashes, end, mask.strip("0"), 100 * length + number)
+            if whole:
+                valid &= np.isin(np.arange(len(valid)), bounds[:-1][sizes == length] + before)
+            yield seeds, valid
+
+
+def _masked(hashes: np.ndarray, end: np.ndarray, mask: str, salt: int) -> tuple[np.ndarray, np.ndarray]:
+    """A mask's hash at every place, and whether it stays within one text."""
+    total = np.zeros(max(0, len(hashes) - len(mask) + 1), dtype=np.uint64)
+    for k, used in enumerate(mask):
+        if used == "1":
+            total = total * words.SHINGLE_BASE + hashes[k:k + len(total)]
+    return words.mix(total, salt), np.arange(len(total)) + len(mask) <= end[:len(total)]
 
 
 def _table_places(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +109,9 @@ def _benchmark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         done = 0
         for hashes, bounds in _hashed_words(batch["text"]):
-            seeds = [(s[valid], np.flatnonzero(valid)) for s, valid in _seeds(hashes, bounds)]
+            sizes = np.unique(np.diff(bounds))
+            short = sizes[(sizes > 0) & (sizes < WINDOW)].tolist()
+            seeds = [(s[valid], np.flatnonzero(valid)) for s, valid in _seeds(hashes, bounds, short, whole=True)]
             values, places = (np.concatenate(x) for x in zip(*seeds))
             order = np.argsort(places, kind="stable")
             values, places = values[order], places[order]
@@ -96,7 +126,7 @@ def _benchmark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             done += len(bounds) - 1
 
 
-def _document_rows(table: np.ndarray):
+def _document_rows(table: np.ndarray, lengths: list[int]):
     """One row per run of close hits: the words around it, where they begin, and the seeds with their places."""
     def known(seeds: np.ndarray) -> np.ndarray:
         found = np.ones(len(seeds), dtype=bool)
@@ -109,7 +139,7 @@ def _document_rows(table: np.ndarray):
             rows, done = [], 0
             for hashes, bounds in _hashed_words(batch["text"]):
                 hits = []
-                for seeds, valid in _seeds(hashes, bounds):
+                for seeds, valid in _seeds(hashes, bounds, lengths):
                     at = np.flatnonzero(valid & known(seeds))
                     hits.append(np.column_stack((at, seeds[at].view(np.int64))))
                 hits = np.concatenate(hits)
@@ -161,22 +191,26 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                             text_column: str = "text", item_column: str = "item_id",
-                            item_text_column: str = "text") -> DataFrame:
+                            item_text_column: str = "text", shortest: int = 1) -> DataFrame:
     """Benchmark passages in documents: ``(id, item_id, first_word, end_word, agreeing_words)``.
 
-    One row per document and benchmark text, for the passage with the most agreeing words.
+    One row per document and benchmark text of at least ``shortest`` words, for the passage with the most
+    agreeing words.
     """
     items = benchmark.select(F.col(item_column).alias("id"), spaced(F.col(item_text_column)).alias("text"))
     item_type = items.schema["id"].dataType.simpleString()
     items = pin(items.mapInArrow(_benchmark_rows, f"item {item_type}, item_words array<long>, "
                                                   "seeds array<struct<seed: long, item_at: int>>")
-                .withColumn("row", F.monotonically_increasing_id()))
+                .withColumn("row", F.monotonically_increasing_id())).filter(F.size("item_words") >= shortest)
     item_seeds = items.select("row", F.inline("seeds"))
+    lengths = [r[0] for r in items.select(F.size("item_words").alias("n")).filter(F.col("n").between(1, WINDOW - 1))
+               .distinct().orderBy("n").collect()]
 
     texts = documents.select(F.col(id_column).alias("id"), spaced(F.col(text_column)).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    runs = pin(texts.mapInArrow(_document_rows(_bit_table(item_seeds)), f"id {id_type}, begin int, around array<long>, "
-                                                                        "seeds array<struct<seed: long, at: int>>")
+    find = _document_rows(_bit_table(item_seeds), lengths)
+    runs = pin(texts.mapInArrow(find, f"id {id_type}, begin int, around array<long>, "
+                                      "seeds array<struct<seed: long, at: int>>")
                .withColumn("run", F.monotonically_increasing_id()))
     alignments = runs.select("run", F.inline("seeds")).join(item_seeds, "seed") \
         .select("run", "row", (F.col("at") - F.col("item_at")).alias("shift")).distinct()

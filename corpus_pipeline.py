@@ -39,9 +39,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark passage; equal texts share the verdict."""
+    """Drop documents that contain a benchmark passage; equal texts share the verdict.
+
+    Benchmark texts of fewer than six words, such as "yes", stand in many documents by chance and drop none.
+    """
     by_text = docs.select(F.md5("text").alias("text_key"), "text")
-    found = find_benchmark_passages(by_text, spark.read.parquet(table_file(sf_dir, "benchmark")), id_column="text_key")
+    found = find_benchmark_passages(by_text, spark.read.parquet(table_file(sf_dir, "benchmark")), id_column="text_key",
+                                    shortest=6)
     passages = found.select("text_key").distinct()
     return docs.join(passages, F.md5(docs["text"]) == passages["text_key"], "left_anti")
 

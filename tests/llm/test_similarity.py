@@ -59,6 +59,25 @@ def test_masks_survive_any_two_changed_words_in_a_window():
                    for mask in masks for start in range(window - len(mask) + 1)), changed
 
 
+def test_masks_of_short_texts_survive_all_changes_allowed():
+    for length in range(1, decontamination.WINDOW):
+        masks = decontamination.short_masks(length)
+        for changed in itertools.combinations(range(length), length - -(-4 * length // 5)):
+            assert any(all(mask[k] == "0" for k in changed) for mask in masks), (length, changed)
+
+
+def test_short_benchmark_texts_are_found(spark):
+    texts = {length: [f"t{length}x{k}" for k in range(length)] for length in (1, 3, 6, 7, 10)}
+    copies = {length: [w if k not in {6: (2,), 7: (3,), 10: (0, 5)}.get(length, ()) else "other" for k, w in enumerate(text)]
+              for length, text in texts.items()}
+    copies[11] = ["t3x0", "t3x1", "other", *texts[7][:5]]
+    frame = lambda rows, key: spark.createDataFrame([(k, " ".join(v)) for k, v in rows.items()], f"{key} int, text string")
+    documents = frame({k: ["before", *v, "after"] for k, v in copies.items()}, "doc_id")
+    for shortest in (1, 6):
+        found = decontamination.find_benchmark_passages(documents, frame(texts, "item_id"), shortest=shortest).collect()
+        assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in texts if k >= shortest]
+
+
 def test_passages_with_changed_words_are_found(spark):
     item = [f"bé{k}" for k in range(30)]
     changed = [w if k % 6 != 3 else "other" for k, w in enumerate(item)]
