@@ -1,16 +1,17 @@
 """Mine phrases whose words stand together more often than chance, by growing frequent phrases.
 
-The occurrences of words are kept as a stored relation, sorted by place: each row holds the
-words of some texts of one language as numbers into its vocabulary, with 0 where a piece ends,
-so that neighbours in the array are neighbours in a piece. Phrases grow by one word per step:
+The places where frequent phrases occur are kept as a stored relation, sorted by place: each
+row holds words of some texts of one language as numbers into its vocabulary, with 0 where a
+piece ends or words were left out, so that neighbours in the array are neighbours in a piece.
+Phrases grow by one word per step:
 
 1. merge-join: a phrase and the one that begins a word later make a phrase one word longer;
 2. group and count: each row counts its own phrases, and Spark adds the counts up;
-3. semi-join: only places where a frequent phrase may begin go into the next step, and words
-   that no longer belong to any are removed from the relation before it is stored again.
+3. semi-join: only words that belong to a frequent phrase go into the next relation.
 
-The semi-join uses a bit table of fixed size, which may keep some rare phrases longer but loses
-no frequent one; the exact counts, taken by the phrases' text, then drop the rare ones.
+The first two steps count hashes. The semi-join uses a bit table of fixed size, which may keep
+some rare phrases but loses no frequent one. What it keeps is counted again by the phrases' text,
+so the final counts are exact and rare phrases go.
 
 Defined results: a null or empty text has no words. A null language counts as ``und``. Repeated
 rows count each time. Without frequent phrases the result is empty.
@@ -18,8 +19,9 @@ rows count each time. Without frequent phrases the result is empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -33,8 +35,6 @@ from contrail.llm.bits import bit_table, known
 from contrail.plans.tables import table_file
 from contrail.session import pin, unpin
 
-#: Bytes of text in one row of the relation, which bounds a task's memory; a longer text has a row of its own.
-BLOCK_BYTES = 1 << 21
 #: Parts in which the best phrases of a language are chosen first.
 PARTS = 64
 
@@ -43,9 +43,18 @@ PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 SEPARATORS = PIECE_ENDS.copy()
 SEPARATORS[[0x20, 0x09]] = True
 
-#: ``phrases`` are those that the row's words form at this step, with their counts.
-_RELATION = ("lang string, vocabulary array<string>, words array<int>, "
-             "phrases array<struct<key: long, phrase: string, n: long>>")
+#: ``total`` is the number of all words that the row's texts had; ``phrases`` are those of this step, with counts.
+_RELATION = "lang string, total long, vocabulary array<string>, words array<int>, phrases array<struct<phrase: string, n: long>>"
+
+
+class Block(NamedTuple):
+    """Words of some texts of a language: ``numbers`` count from 1 in the vocabulary; ``hashes`` belong to it."""
+
+    lang: str
+    total: int
+    vocabulary: pa.Array
+    hashes: np.ndarray
+    numbers: np.ndarray
 
 
 def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -55,90 +64,94 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(chosen))
 
 
-def _row(lang: str, vocabulary: pa.Array, numbers: np.ndarray, keys: np.ndarray, phrases: pa.Array,
-         counts: np.ndarray) -> pa.RecordBatch:
-    found = pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), phrases.cast(pa.string()), pa.array(counts)],
-                                       ["key", "phrase", "n"])
-    one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang]), one(vocabulary.cast(pa.string())), one(pa.array(numbers.astype(np.int32))), one(found)],
-        ["lang", "vocabulary", "words", "phrases"])
-
-
-def _salted(hashes: np.ndarray, lang: str) -> np.ndarray:
-    return words.mix(hashes, crc32(lang.encode()))
-
-
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first relation: all words of the texts, by language."""
+def _from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for _, data, offsets in words.pieces(texts, BLOCK_BYTES):
+            for _, data, offsets in words.pieces(texts):
                 found = words.split_words(data, offsets, SEPARATORS)
                 if not len(found.starts):
                     continue
                 lower = words.LOWER[data]
-                hashes, first, own, counts = np.unique(words.hash_ranges(lower, found.starts, found.ends), return_index=True,
-                                                       return_inverse=True, return_counts=True)
-                vocabulary = _strings(lower, found.starts[first], found.ends[first])
-                ended = np.concatenate(([0], np.cumsum(PIECE_ENDS[data])))[found.starts]
-                new = np.diff(ended) > 0
-                new[found.bounds[1:-1][(found.bounds[1:-1] > 0) & (found.bounds[1:-1] < len(own))] - 1] = True
-                numbers = np.insert(own + 1, np.flatnonzero(new) + 1, 0)
-                yield _row(lang.as_py(), vocabulary, numbers, _salted(hashes, lang.as_py()), vocabulary, counts)
+                hashes, first, own = np.unique(words.hash_ranges(lower, found.starts, found.ends), return_index=True,
+                                               return_inverse=True)
+                ended = np.diff(np.concatenate(([0], np.cumsum(PIECE_ENDS[data])))[found.starts]) > 0
+                next_text = found.bounds[1:-1]
+                ended[next_text[(next_text > 0) & (next_text < len(own))] - 1] = True
+                yield Block(lang.as_py(), len(own), _strings(lower, found.starts[first], found.ends[first]), hashes,
+                            np.insert(own + 1, np.flatnonzero(ended) + 1, 0))
+
 
+def _from_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for row in range(len(batch)):
+            vocabulary = batch["vocabulary"][row].values.cast(pa.large_string())
+            _, offsets, data = vocabulary.buffers()
+            offsets = np.frombuffer(offsets, dtype=np.int64)[vocabulary.offset:vocabulary.offset + len(vocabulary) + 1]
+            data, offsets = np.frombuffer(data, dtype=np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+            yield Block(batch["lang"][row].as_py(), batch["total"][row].as_py(), vocabulary,
+                        words.hash_ranges(data, offsets[:-1], offsets[1:]),
+                        batch["words"][row].values.to_numpy().astype(np.int64))
 
-def grow(numbers: np.ndarray, hashes: np.ndarray, length: int, frequent) -> tuple[np.ndarray, np.ndarray]:
-    """Where phrases of ``length`` words begin whose two parts one word shorter may be frequent, and their hashes.
 
-    ``numbers`` are a row's words, ``hashes`` those of its vocabulary, and ``frequent`` tells which hashes of
-    phrases may be frequent.
-    """
-    def phrases(size: int, at: np.ndarray) -> np.ndarray:
-        if size == 1:
-            return hashes[numbers[at] - 1]
-        total = np.zeros(len(at), dtype=np.uint64)
-        for k in range(size):
-            total = total * words.SHINGLE_BASE + hashes[numbers[at + k] - 1]
-        return words.mix(total, size)
-
-    inside = numbers > 0
-    whole = np.ones(max(0, len(numbers) - length + 2), dtype=bool)
-    for k in range(length - 1):
-        whole &= inside[k:k + len(whole)]
-    at = np.flatnonzero(whole)
-    at = at[frequent(phrases(length - 1, at))]
-    at = at[:-1][np.diff(at) == 1]
-    return at, phrases(length, at)
-
-
-def _grown(length: int, table: np.ndarray):
-    """The next relation: phrases of ``length`` words, and only the words that belong to one."""
+def phrase_keys(block: Block, length: int, at: np.ndarray) -> np.ndarray:
+    """Hashes of the phrases of ``length`` words that begin at some places, different in every language."""
+    total = np.zeros(len(at), dtype=np.uint64)
+    for k in range(length):
+        total = total * words.SHINGLE_BASE + block.hashes[block.numbers[at + k] - 1]
+    return words.mix(total, (crc32(block.lang.encode()) << 8) + length)
+
+
+def whole_phrases(numbers: np.ndarray, length: int) -> np.ndarray:
+    """Where ``length`` words follow each other in a piece."""
+    whole = np.ones(max(0, len(numbers) - length + 1), dtype=bool)
+    for k in range(length):
+        whole &= numbers[k:k + len(whole)] > 0
+    return np.flatnonzero(whole)
+
+
+def grow(block: Block, length: int, frequent: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Where phrases begin whose two parts one word shorter may both be frequent, as their keys tell."""
+    at = whole_phrases(block.numbers, length - 1)
+    at = at[frequent(phrase_keys(block, length - 1, at))]
+    return at[:-1][np.diff(at) == 1]
+
+
+def _counted(read: Callable, length: int, shorter: np.ndarray | None):
+    """Keys of the phrases of ``length`` words that each block forms, with their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                lang, vocabulary = batch["lang"][row].as_py(), batch["vocabulary"][row].values.cast(pa.large_string())
-                numbers = batch["words"][row].values.to_numpy().astype(np.int64)
-                _, offsets, data = vocabulary.buffers()
-                offsets = np.frombuffer(offsets, dtype=np.int64)[vocabulary.offset:vocabulary.offset + len(vocabulary) + 1]
-                data = np.frombuffer(data, dtype=np.uint8)[offsets[0]:offsets[-1]]
-                hashes = words.hash_ranges(data, offsets[:-1] - offsets[0], offsets[1:] - offsets[0])
-                at, found = grow(numbers, hashes, length, lambda keys: known(table, _salted(keys, lang)))
-                if not len(at):
-                    continue
-                keys, first, counts = np.unique(found, return_index=True, return_counts=True)
-                parts = [vocabulary.take(pa.array(numbers[at[first] + k] - 1)) for k in range(length)]
-                phrases = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
-
-                used = np.zeros(len(numbers), dtype=bool)
-                for k in range(length):
-                    used[at + k] = True
-                left = np.where(used, numbers, 0)
-                left = left[(left > 0) | np.concatenate(([False], left[:-1] > 0))]  # one 0 after each run of words
-                kinds, own = np.unique(left[left > 0], return_inverse=True)
-                left[left > 0] = own + 1
-                yield _row(lang, vocabulary.take(pa.array(kinds - 1)), left, _salted(keys, lang), phrases, counts)
+        for block in read(batches):
+            at = whole_phrases(block.numbers, 1) if length == 1 else grow(block, length, lambda keys: known(shorter, keys))
+            keys, counts = np.unique(phrase_keys(block, length, at), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+    return run
+
+
+def _kept(read: Callable, length: int, frequent: np.ndarray):
+    """The next relation: the words of phrases that may be frequent, and those phrases."""
+    one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in read(batches):
+            at = whole_phrases(block.numbers, length)
+            keys = phrase_keys(block, length, at)
+            at, keys = (values[known(frequent, keys)] for values in (at, keys))
+            _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+            parts = [block.vocabulary.take(pa.array(block.numbers[at[first] + k] - 1)) for k in range(length)]
+            phrases = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string())
+
+            used = np.zeros(len(block.numbers), dtype=bool)
+            for k in range(length):
+                used[at + k] = True
+            left = np.where(used, block.numbers, 0)
+            left = left[(left > 0) | np.concatenate(([False], left[:-1] > 0))]  # one 0 after each run of words
+            kinds, own = np.unique(left[left > 0], return_inverse=True)
+            left[left > 0] = own + 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block.lang]), pa.array([block.total]), one(block.vocabulary.take(pa.array(kinds - 1)).cast(pa.string())),
+                 one(pa.array(left.astype(np.int32))),
+                 one(pa.StructArray.from_arrays([phrases, pa.array(counts)], ["phrase", "n"]))],
+                ["lang", "total", "vocabulary", "words", "phrases"])
     return run
 
 
@@ -148,21 +161,21 @@ def frequent_phrases(documents: DataFrame, longest: int = 5, least: int = 100, t
 
     The first table is ``(lang, phrase, size, n)``, the second ``(lang, n)`` with all occurrences.
     """
-    texts = documents.select(F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
-    relation = pin(texts.filter("text is not null").mapInArrow(_occurrences, _RELATION))
-    totals = pin(relation.select("lang", F.aggregate("phrases", F.lit(0).cast("long"), lambda n, p: n + p["n"]).alias("n"))
-                 .groupBy("lang").agg(F.sum("n").alias("n")))
-    found = []
+    rows = documents.filter(F.col(text_column).isNotNull()).select(
+        F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
+    read, table, relations = _from_texts, None, []
     for length in range(1, longest + 1):
-        counted = relation.select("lang", F.inline("phrases")).groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n"))
-        frequent = pin(counted.filter(F.col("n") >= least).withColumn("size", F.lit(length)))
-        found.append(frequent.select("lang", "phrase", "size", "n"))
-        if length < longest:
-            longer = pin(relation.drop("phrases").mapInArrow(_grown(length + 1, bit_table(frequent.select("key"))), _RELATION))
-            unpin(relation)
-            relation = longer
-    unpin(relation)
-    return reduce(DataFrame.unionByName, found), totals
+        counts = rows.mapInArrow(_counted(read, length, table), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        table = bit_table(counts.filter(F.col("n") >= least).select("key"))
+        rows = pin(rows.mapInArrow(_kept(read, length, table), _RELATION))
+        relations.append(rows)
+        read = _from_relation
+    stored = reduce(DataFrame.unionByName, (r.withColumn("size", F.lit(k)) for k, r in enumerate(relations, 1)))
+    phrases = stored.select("lang", "size", F.inline("phrases")).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    totals = stored.filter("size = 1").groupBy("lang").agg(F.sum("total").alias("n"))
+    found = pin(phrases.filter(F.col("n") >= least)), pin(totals)
+    unpin(*relations)
+    return found
 
 
 def collocations(documents: DataFrame, longest: int = 5, least: int = 100, percent: int = 100, best: int = 2000,

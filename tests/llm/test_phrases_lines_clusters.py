@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.llm import clustering, collocations, line_dedup
+from contrail.llm import clustering, collocations, line_dedup, words
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -49,18 +49,19 @@ def made_up_rows(seed: int = 3) -> list[tuple]:
 def test_collocations_equal_counting_all_phrases(spark, monkeypatch):
     rows = made_up_rows()
     documents = spark.createDataFrame([(*row, "x", 1, 2) for row in rows], "text string, lang string, phrase string, n int, size int")
-    for block in (collocations.BLOCK_BYTES, 300):
-        monkeypatch.setattr(collocations, "BLOCK_BYTES", block)
+    for block in (words.PIECE_BYTES, 300):
+        monkeypatch.setattr(words.pieces, "__defaults__", (block,))
         for longest, best in ((5, 2000), (3, 4)):
             found = collocations.collocations(documents, longest=longest, least=20, best=best)
             assert sorted(map(tuple, found.collect())) == strongest_phrases(rows, longest, 20, best)
 
 
 def test_growing_needs_both_parts_to_be_frequent():
-    numbers, hashes = np.array([1, 2, 3, 0, 1, 2, 0]), np.array([11, 22, 33], dtype=np.uint64)
-    at, keys = collocations.grow(numbers, hashes, 2, lambda found: found != 33)
-    assert at.tolist() == [0, 4] and keys[0] == keys[1]
-    assert collocations.grow(numbers[:0], hashes, 3, lambda found: found > 0)[0].tolist() == []
+    block = collocations.Block("en", 5, None, np.array([11, 22, 33], dtype=np.uint64), np.array([1, 2, 3, 0, 1, 2, 0]))
+    rare = collocations.phrase_keys(block, 1, np.array([2]))
+    assert collocations.grow(block, 2, lambda keys: keys != rare).tolist() == [0, 4]
+    assert len(set(collocations.phrase_keys(block, 2, np.array([0, 4])).tolist())) == 1
+    assert collocations.grow(block._replace(numbers=block.numbers[:0]), 3, lambda keys: keys > 0).tolist() == []
 
 
 def without_repeats(rows: list[tuple], least: int) -> list[tuple]:
