@@ -3,7 +3,7 @@
 It drops most rows that a join would drop, before they are shuffled. It lets some through by
 chance, more of them the larger the set, but never drops a row that belongs to the set. So the
 exact join after it gives the same result for sets of every size. Keys are evenly spread
-64-bit numbers, such as hashes; each marks two places.
+numbers, such as hashes; each marks two places, which its bits from 0 and from ``second`` on name.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 TABLE_BITS = 26
 
 
-def bit_table(keys: DataFrame) -> np.ndarray:
+def bit_table(keys: DataFrame, second: int = 32) -> np.ndarray:
     """Mark the keys in the only column; at most 2**(TABLE_BITS - 6) rows of 64 bits come back."""
     size = 1 << TABLE_BITS
     key = F.col(keys.columns[0])
-    places = F.array(key.bitwiseAND(size - 1), F.shiftrightunsigned(key, 32).bitwiseAND(size - 1))
+    places = F.array(key.bitwiseAND(size - 1), F.shiftrightunsigned(key, second).bitwiseAND(size - 1))
     marks = keys.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas()
     table = np.zeros(size >> 6, dtype="<i8")
@@ -29,10 +29,10 @@ def bit_table(keys: DataFrame) -> np.ndarray:
     return table.view(np.uint8)
 
 
-def known(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def known(table: np.ndarray, keys: np.ndarray, second: int = 32) -> np.ndarray:
     """Whether each unsigned key may be in the set."""
     found = np.ones(len(keys), dtype=bool)
-    for places in (keys, keys >> np.uint64(32)):
+    for places in (keys, keys >> np.uint64(second)):
         places = places & np.uint64((1 << TABLE_BITS) - 1)
         found &= (table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
     return found

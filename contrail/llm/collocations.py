@@ -20,7 +20,7 @@ rows count each time. Without frequent phrases the result is empty.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 from zlib import crc32
 
@@ -31,10 +31,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm import words
-from contrail.llm.bits import bit_table, known
+from contrail.llm.bits import TABLE_BITS, bit_table, known
 from contrail.plans.tables import table_file
 from contrail.session import pin, unpin
 
+#: Bits of a phrase's hash that are shuffled to count it. Phrases that share them are told apart by their text later.
+KEY_BITS = 40
 #: Parts in which the best phrases of a language are chosen first.
 PARTS = 64
 
@@ -99,7 +101,11 @@ def phrase_keys(block: Block, length: int, at: np.ndarray) -> np.ndarray:
     total = np.zeros(len(at), dtype=np.uint64)
     for k in range(length):
         total = total * words.SHINGLE_BASE + block.hashes[block.numbers[at + k] - 1]
-    return words.mix(total, (crc32(block.lang.encode()) << 8) + length)
+    return words.mix(total, (crc32(block.lang.encode()) << 8) + length) >> np.uint64(64 - KEY_BITS)
+
+
+def _may_be_frequent(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return known(table, keys, KEY_BITS - TABLE_BITS)
 
 
 def whole_phrases(numbers: np.ndarray, length: int) -> np.ndarray:
@@ -121,7 +127,7 @@ def _counted(read: Callable, length: int, shorter: np.ndarray | None):
     """Keys of the phrases of ``length`` words that each block forms, with their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read(batches):
-            at = whole_phrases(block.numbers, 1) if length == 1 else grow(block, length, lambda keys: known(shorter, keys))
+            at = whole_phrases(block.numbers, 1) if length == 1 else grow(block, length, partial(_may_be_frequent, shorter))
             keys, counts = np.unique(phrase_keys(block, length, at), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
     return run
@@ -135,7 +141,7 @@ def _kept(read: Callable, length: int, frequent: np.ndarray):
         for block in read(batches):
             at = whole_phrases(block.numbers, length)
             keys = phrase_keys(block, length, at)
-            at, keys = (values[known(frequent, keys)] for values in (at, keys))
+            at, keys = (values[_may_be_frequent(frequent, keys)] for values in (at, keys))
             _, first, counts = np.unique(keys, return_index=True, return_counts=True)
             parts = [block.vocabulary.take(pa.array(block.numbers[at[first] + k] - 1)) for k in range(length)]
             phrases = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string())
@@ -163,19 +169,20 @@ def frequent_phrases(documents: DataFrame, longest: int = 5, least: int = 100, t
     """
     rows = documents.filter(F.col(text_column).isNotNull()).select(
         F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
-    read, table, relations = _from_texts, None, []
+    read, table, found = _from_texts, None, []
     for length in range(1, longest + 1):
         counts = rows.mapInArrow(_counted(read, length, table), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        table = bit_table(counts.filter(F.col("n") >= least).select("key"))
-        rows = pin(rows.mapInArrow(_kept(read, length, table), _RELATION))
-        relations.append(rows)
-        read = _from_relation
-    stored = reduce(DataFrame.unionByName, (r.withColumn("size", F.lit(k)) for k, r in enumerate(relations, 1)))
-    phrases = stored.select("lang", "size", F.inline("phrases")).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-    totals = stored.filter("size = 1").groupBy("lang").agg(F.sum("total").alias("n"))
-    found = pin(phrases.filter(F.col("n") >= least)), pin(totals)
-    unpin(*relations)
-    return found
+        table = bit_table(counts.filter(F.col("n") >= least).select("key"), KEY_BITS - TABLE_BITS)
+        longer = pin(rows.mapInArrow(_kept(read, length, table), _RELATION))
+        phrases = longer.select("lang", F.inline("phrases")).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+        found.append(pin(phrases.filter(F.col("n") >= least).withColumn("size", F.lit(length))))
+        if length == 1:
+            totals = pin(longer.groupBy("lang").agg(F.sum("total").alias("n")))
+        else:
+            unpin(rows)
+        rows, read = longer, _from_relation
+    unpin(rows)
+    return reduce(DataFrame.unionByName, found), totals
 
 
 def collocations(documents: DataFrame, longest: int = 5, least: int = 100, percent: int = 100, best: int = 2000,
