@@ -36,9 +36,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import words
+from contrail.llm.bits import bit_table, may_be_in
 from contrail.operators.graph import connected_components
 from contrail.plans.tables import table_file
-from contrail.session import pin
+from contrail.session import pin, unpin
 
 #: Signature coordinates per band.
 ROWS = 5
@@ -155,16 +156,20 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, i
                   .agg(F.min("id").alias("class"), F.first("bands").alias("bands")))
 
     entries = classes.select("class", "n", F.explode("bands").alias("key"))
-    leaders = entries.groupBy("key").agg(
-        F.count("*").alias("members"), F.min(F.struct(F.xxhash64("class", "key"), "class", "n")).alias("leader")) \
+    leaders = pin(entries.groupBy("key").agg(
+        F.count("*").alias("members"), F.min(F.struct(F.xxhash64("class", "key"), "class", "n")).alias("leader"))
         .filter("members > 1").select("key", "members", F.col("leader.class").alias("leader"),
-                                      F.col("leader.n").alias("leader_n"))
+                                      F.col("leader.n").alias("leader_n")))
     shared = pin(entries.join(leaders, "key"))
+    unpin(leaders)
     alike = F.least("n", "leader_n") * 100 >= F.greatest("n", "leader_n") * percent
     pairs = shared.filter(alike & (F.col("class") != F.col("leader"))).select("class", "leader").distinct()
 
-    sets = pin(texts.join(shared.select(F.col("class").alias("id")).distinct(), "id", "left_semi")
-               .mapInArrow(_shingle_sets(shingle), "id long, shingles array<long>"))
+    # Most documents share no bucket with another; the bit table drops their texts before the shuffle.
+    compared = pin(shared.select(F.col("class").alias("id")).distinct())
+    possible = texts.filter(may_be_in(bit_table(compared.select(F.xxhash64("id"))), F.xxhash64("id")))
+    sets = pin(possible.join(compared, "id", "left_semi").mapInArrow(_shingle_sets(shingle), "id long, shingles array<long>"))
+    unpin(compared)
     ours, theirs = sets.toDF("class", "ours"), sets.toDF("leader", "theirs")
     common = F.size(F.array_intersect("ours", "theirs"))
     links = pairs.join(ours, "class").join(theirs, "leader") \
@@ -174,6 +179,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, i
         .toDF("class", "component")
 
     rest = connected_components(_rest(shared, near, sets, percent)).toDF("component", "joined")
+    unpin(shared, sets)
     component = near.join(rest, "component", "full").select(
         F.coalesce("class", "component").alias("class"), F.coalesce("joined", "component").alias("component_id"))
     found = sketch.join(classes.drop("bands"), ["n", "low", "high"], "left").join(component, "class", "left")
