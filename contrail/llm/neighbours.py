@@ -8,8 +8,8 @@ estimated success, which falls with the distance from the query's projection to
 How far it goes is fitted on a bounded sample; every vector is indexed.
 
 Buckets are worked on in blocks of bounded size, so a bucket that holds a third of all
-vectors is spread over many tasks. Each block returns the best few per query. Equal vectors
-in a block are scored once, which makes ties exact.
+vectors is spread over many tasks. Each block returns the best few per query, all equal
+scores weighed, so ties are exact. Equal vectors in a block are scored once.
 
 Vectors of very unequal length, or very few of them, can leave a query with too few buckets
 that hold anything. Queries that found less than they asked for are compared with all vectors.
@@ -134,12 +134,15 @@ def best_in_block(queries: pd.DataFrame, rows: pd.DataFrame, count: int) -> pd.D
         by_kind = by_kind[np.concatenate(([True], ~repeated))]
         starts = np.searchsorted(kind.ravel()[by_kind], np.arange(len(distinct) + 1))
         asked = _matrix(queries["vector"])
-        take = min(len(distinct), count + 1)
+        # Rounding in the fast product must not decide who is kept, so what may reach the last place is scored exactly.
+        last_place = len(distinct) - min(len(distinct), count + 1)
+        rounding = 1e-13 * len(asked[0]) * np.linalg.norm(distinct, axis=1).max()
         for first in range(0, len(asked), 256):
             part = asked[first:first + 256]
             scores = part @ distinct.T
-            best = np.argpartition(-scores, take - 1, axis=1)[:, :take]
-            for own, vector, kinds in zip(queries["id"].to_numpy()[first:first + 256], part, best):
+            reached = np.partition(scores, last_place, axis=1)[:, last_place] - rounding * np.linalg.norm(part, axis=1)
+            for own, vector, row, least in zip(queries["id"].to_numpy()[first:first + 256], part, scores, reached):
+                kinds = np.flatnonzero(row >= least)
                 exact = (distinct[kinds] * vector).sum(axis=1)
                 members = [by_kind[starts[k]:min(starts[k + 1], starts[k] + count + 1)] for k in kinds]
                 sizes = [len(m) for m in members]

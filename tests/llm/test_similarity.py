@@ -129,6 +129,21 @@ def test_neighbours_recall_and_exact_ties(spark):
     assert reached >= 0.9 * 300 and set(found["query_id"]) == set(range(0, 600, 20))
 
 
+def test_ties_among_different_vectors_go_to_the_smaller_id(spark):
+    random = np.random.default_rng(6)
+    vectors = random.integers(0, 2, (400, 12)).astype(float)  # few different scores among many different vectors
+    vectors[vectors.sum(axis=1) == 0] = 1.0
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -1)
+    expected = [np.lexsort((np.arange(400), -row))[:10].tolist() for row in scores]
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "id long, vector array<double>")
+    for blocks in (1, 7):
+        queries = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        found = neighbours._best(queries, rows.withColumn("block", F.col("id").cast("int") % blocks), ["block"], 10)
+        ranked = found.orderBy("query_id", "rank").toPandas()
+        assert ranked["id"].to_numpy().reshape(400, 10).tolist() == expected
+
+
 def test_every_query_gets_its_neighbours(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 10)
