@@ -45,14 +45,15 @@ def airport_traffic(facts: DataFrame) -> DataFrame:
                          F.nullif("flight_to", F.lit(0)).alias("flight_to"))
 
 
-def _located(traffic: DataFrame, airports: DataFrame) -> DataFrame:
+def located(traffic: DataFrame, airports: DataFrame) -> DataFrame:
+    """Rows per ``airport`` with its location; unknown airports drop."""
     dim = airports.select(F.col("id"), concat_label("city", "state").alias("location"))
     return dimension_lookup(traffic, dim, "airport", "id")
 
 
 def top_airports(facts: DataFrame, airports: DataFrame) -> DataFrame:
     """Departures, arrivals and location of every known airport in the facts; no limit."""
-    joined = _located(airport_traffic(facts), airports)
+    joined = located(airport_traffic(facts), airports)
     return joined.select(
         "airport", "location",
         F.coalesce(F.col("flight_from"), F.lit(0)).cast("bigint").alias("flights_from"),
@@ -67,7 +68,7 @@ def top_airports_ordered(facts: DataFrame, airports: DataFrame) -> DataFrame:
     count first, so airports with arrivals only lead; ties go to the smaller
     code.
     """
-    joined = _located(airport_traffic(facts), airports)
+    joined = located(airport_traffic(facts), airports)
     order = [F.desc_nulls_first("flight_from"), F.desc_nulls_first("flight_to"), F.asc("airport")]
     ranked = with_position(joined, order)
     return ranked.select(
@@ -115,7 +116,11 @@ def least_delay_airline_per_airport(top5: DataFrame, airports: DataFrame) -> Dat
     A null mean ranks after every number and a tie goes to the smaller
     carrier code, so there is exactly one row per airport.
     """
-    means = avg_by_keys(top5, ["origin_airport_id", "op_unique_carrier"], "dep_delay", "avg_dep_delay")
+    return least_delayed(avg_by_keys(top5, ["origin_airport_id", "op_unique_carrier"], "dep_delay", "avg_dep_delay"), airports)
+
+
+def least_delayed(means: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per departure airport, the carrier with the lowest of the given mean delays, with the airport's location."""
     best = best_per_group(means, ["origin_airport_id"],
                           [F.asc_nulls_last("avg_dep_delay"), F.asc("op_unique_carrier")])
     dim = airports.select("id", concat_label("city", "state").alias("location"))

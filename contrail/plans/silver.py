@@ -251,9 +251,10 @@ def redelivery_lag(raw: DataFrame) -> DataFrame:
     typed = drop_null_rows(type_flights(completed_flights(raw), keep=("source_file", "loaded_at")), SILVER_COLUMNS)
     landings = typed.groupBy(*SILVER_COLUMNS, "source_file", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
     first = F.min("loaded_at").over(Window.partitionBy(*SILVER_COLUMNS))
-    micros = lambda column: F.unix_micros(column.cast("timestamp"))
+    # Landing times have no zone; their difference, unlike a cast to an instant, does not depend on the session's.
+    wait = lambda unit: F.extract(F.lit(unit), F.col("loaded_at") - F.col("first")).cast("double")
     late = landings.withColumn("first", first).filter(F.col("loaded_at") > F.col("first")) \
-        .withColumn("hours", (micros(F.col("loaded_at")) - micros(F.col("first"))) / 3.6e9)
+        .withColumn("hours", (((wait("DAY") * 24 + wait("HOUR")) * 60 + wait("MINUTE")) * 60 + wait("SECOND")) / 3600)
     lags = late.groupBy("source_file").agg(F.sum("copies").alias("redelivered_rows"),
                                            F.percentile("hours", 0.5, F.col("copies")).alias("median_lag_hours"))
     return raw.select("source_file").distinct().join(lags, "source_file", "left").select(

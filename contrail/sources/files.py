@@ -2,24 +2,33 @@
 
 A run writes its tables to a version folder of its own under the target root and
 checks them there. One small file, ``current.json``, names the version of every table;
-replacing it publishes all of a run's tables at once. A failed run leaves that file
-alone, and a table that was read before stays readable, because published versions
-are never changed. Old versions can be deleted by age once nothing reads them.
+replacing it publishes all of a run's tables at once. A failed run leaves the tables
+named there alone, and a table that was read before stays readable, because published
+versions are never changed.
+
+Nothing here deletes the versions of earlier runs. The age of a version folder does not
+tell whether it is in use, since a table that grows by parts keeps its oldest ones;
+``unused_versions`` lists those that no table uses.
 """
 
 from __future__ import annotations
 
+import csv
 import json
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.session import run_token
 
 
+_VERSIONS = "_versions"
+#: Entry of the file of versions that names the tables of a run whose later steps failed.
+_UNFINISHED = "_unfinished"
+
+
 class SourceError(RuntimeError):
     """The source cannot be read, lacks a required column or has no rows."""
 
@@ -28,33 +37,31 @@ class CheckFailed(RuntimeError):
     """A staged table broke a key, reference or rule check; nothing was replaced."""
 
 
-def _first_lines(spark: SparkSession, files: Sequence[str]) -> list[str]:
-    """The header line of every file, read without the rest."""
-    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+def file_headers(spark: SparkSession, paths: str | Sequence[str], name: Column | None = None) -> DataFrame:
+    """The first line of every text file, found in tasks: ``(path, name, header)``; an empty file has none.
+
+    ``name`` tells what a file is called, by default the last part of its path.
+    """
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(paths).select(
+        path.alias("path"), (F.regexp_extract(path, "[^/]+$", 0) if name is None else name).alias("name"), "value",
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at"))
+    return lines.filter("start = 0").groupBy("path", "name").agg(F.min_by("value", "at").alias("header"))
 
-    def first_line(file: str) -> str:
-        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
-        stream = path.getFileSystem(conf).open(path)
-        codec = codecs.getCodec(path)
-        reader = jvm.java.io.BufferedReader(
-            jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
-        try:
-            return reader.readLine() or ""
-        finally:
-            reader.close()
 
-    with ThreadPoolExecutor(16) as pool:
-        return list(pool.map(first_line, files))
+def header_columns(header: str) -> list[str]:
+    return next(csv.reader([header]))
 
 
 def csv_scan(spark: SparkSession, uri: str | Sequence[str], options: Mapping[str, str] | None = None,
-             multi_line: bool = False) -> DataFrame:
+             multi_line: bool = False, required: Sequence[str] | None = None) -> DataFrame:
     """Read header CSV files with every column as nullable text, bound by header name.
 
-    Files may differ in the order of their columns, and a column that a file
-    lacks is null for its rows: files with equal headers are read together,
-    and the groups are combined by name. Schema inference is off, so each
+    Files may differ in the order of their columns and in further columns, which are null for
+    the rows of files without them. A file that lacks one of the ``required`` columns fails the
+    read and is named; without a list, every file must have all columns that any of them has.
+
+    Schema inference is off, so each
     field stays exactly as delivered; an empty field reads as null. Fields may
     be quoted to hold commas or quotes (a quote inside a quoted field is
     doubled). Files are split across tasks; set ``multi_line`` only when quoted
@@ -64,10 +71,14 @@ def csv_scan(spark: SparkSession, uri: str | Sequence[str], options: Mapping[str
     (``fs.s3a.*``) come from the caller's session configuration.
     """
     paths = uri if isinstance(uri, str) else list(uri)
-    by_header: dict[str, list[str]] = {}
-    files = spark.read.text(paths).inputFiles()
-    for file, header in zip(files, _first_lines(spark, files)):
-        by_header.setdefault(header, []).append(file)
+    by_header = {row["header"]: row["paths"] for row in file_headers(spark, paths).groupBy("header").agg(
+        F.collect_list("path").alias("paths")).collect()}
+    columns = {header: header_columns(header) for header in by_header}
+    needed = set(required if required is not None else (c for found in columns.values() for c in found))
+    lacking = {header: sorted(needed - set(found)) for header, found in columns.items() if needed - set(found)}
+    if lacking:
+        raise SourceError("; ".join(f"{file} lacks columns {missing}" for header, missing in lacking.items()
+                                    for file in by_header[header]))
     found = None
     for header in sorted(by_header):
         reader = (spark.read.option("header", "true").option("inferSchema", "false").option("enforceSchema", "false")
@@ -178,10 +189,31 @@ def _current(spark: SparkSession, target: str):
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def _read_current(spark: SparkSession, target: str) -> dict:
+    path, fs = _current(spark, target)
+    return json.loads(spark.read.text(path.toString(), wholetext=True).first()[0]) if fs.exists(path) else {}
+
+
 def current_versions(spark: SparkSession, target: str) -> dict[str, str]:
     """Version folder of every table published under ``target``."""
+    return {name: version for name, version in _read_current(spark, target).items() if name != _UNFINISHED}
+
+
+def unfinished_run(spark: SparkSession, target: str) -> dict[str, str]:
+    """Tables that the last run had written and checked when a later step failed, with their version folders."""
+    return _read_current(spark, target).get(_UNFINISHED, {})
+
+
+def unused_versions(spark: SparkSession, target: str) -> list[str]:
+    """Version folders that neither a published table nor an unfinished run uses, oldest first.
+
+    A run that is still writing has a folder here as well, so leave young ones alone.
+    """
     path, fs = _current(spark, target)
-    return json.loads(spark.read.text(path.toString(), wholetext=True).first()[0]) if fs.exists(path) else {}
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table_path(target, _VERSIONS))
+    found = sorted(fs.listStatus(folder), key=lambda f: f.getModificationTime()) if fs.exists(folder) else []
+    used = {*current_versions(spark, target).values(), *unfinished_run(spark, target).values()}
+    return [version for version in (f"{_VERSIONS}/{f.getPath().getName()}" for f in found) if version not in used]
 
 
 def stored_table(spark: SparkSession, target: str, name: str) -> DataFrame:
@@ -196,23 +228,29 @@ def stored_parts(spark: SparkSession, target: str, name: str, schema: T.StructTy
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def _publish(spark: SparkSession, target: str, version: str, names: Sequence[str]) -> None:
-    """Let ``names`` point to ``version``, all at once, by replacing one small file."""
+def _replace_current(spark: SparkSession, target: str, version: str, content: Mapping) -> None:
+    """Replace the file that names all versions, in one step."""
     path, fs = _current(spark, target)
-    fresh = spark._jvm.org.apache.hadoop.fs.Path(table_path(target, f"{version}/_next"))
+    # An object store replaces a file in one step when it is written, others when one is renamed.
+    whole = fs.getUri().getScheme() in ("s3a", "s3", "gs")
+    fresh = path if whole else spark._jvm.org.apache.hadoop.fs.Path(table_path(target, f"{version}/_next"))
     out = fs.create(fresh, True)
-    out.write(json.dumps(current_versions(spark, target) | dict.fromkeys(names, version)).encode())
+    out.write(json.dumps(content).encode())
     out.close()
+    if whole:
+        return
     files = spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration())
     options = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Options.Rename, 1)
     options[0] = spark._jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     files.rename(fs.makeQualified(fresh), fs.makeQualified(path), options)
 
 
-def full_refresh(spark: SparkSession, target: str,
-                 steps: Sequence[Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]]],
+Step = Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]]
+
+
+def full_refresh(spark: SparkSession, target: str, steps: Sequence[Step],
                  checks: Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]] | None = None,
-                 ) -> dict[str, DataFrame]:
+                 resumable: bool = False, replaced: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Replace related tables under ``target`` with new contents, all or none.
 
     1. Each step gets the tables written so far and returns new ones, which
@@ -220,24 +258,46 @@ def full_refresh(spark: SparkSession, target: str,
     2. After the first step, ``checks`` receives its tables and returns named
        violation DataFrames; if any is non-empty, ``CheckFailed`` is raised.
     3. When every table is written, one file is replaced to publish them.
+       Published tables in ``replaced`` go at the same time.
 
     On any failure the previous tables stay as they are, and the run's folder
-    is removed. Returns the stored tables read back.
+    is removed. Only a ``resumable`` run whose first step has passed its checks
+    keeps that step's tables, unpublished, for ``resume_refresh``. Returns the
+    stored tables read back.
     """
-    version = f"_versions/{run_token()}"
-    staged: dict[str, DataFrame] = {}
+    return _run_steps(spark, target, steps, checks, resumable, replaced, {})
+
+
+def resume_refresh(spark: SparkSession, target: str, steps: Sequence[Step]) -> dict[str, DataFrame]:
+    """Finish a resumable run that failed: take its first step's tables and do the ``steps`` after it."""
+    left = unfinished_run(spark, target)
+    if not left:
+        raise SourceError("there is no unfinished run")
+    return _run_steps(spark, target, steps, None, False, (), left)
+
+
+def _run_steps(spark: SparkSession, target: str, steps: Sequence[Step], checks, resumable: bool, replaced: Sequence[str],
+               given: Mapping[str, str]) -> dict[str, DataFrame]:
+    version, kept = f"{_VERSIONS}/{run_token()}", False
+    versions = dict(given)
+    staged = {name: spark.read.parquet(table_path(target, f"{folder}/{name}")) for name, folder in given.items()}
     try:
         for number, step in enumerate(steps):
             for name, df in step(staged).items():
                 path = table_path(target, f"{version}/{name}")
                 df.write.parquet(path)
-                staged[name] = spark.read.parquet(path)
-            if checks is not None and number == 0:
-                failures = _violations(checks(staged))
+                staged[name], versions[name] = spark.read.parquet(path), version
+            if number == 0:
+                failures = _violations(checks(staged)) if checks is not None else {}
                 if failures:
                     raise CheckFailed(f"checks failed, no table replaced: {failures}")
-        _publish(spark, target, version, list(staged))
+                if resumable:
+                    _replace_current(spark, target, version, current_versions(spark, target) | {_UNFINISHED: versions})
+                    kept = True
+        left = {name: folder for name, folder in current_versions(spark, target).items() if name not in replaced}
+        _replace_current(spark, target, version, left | versions)
     except BaseException:
-        _hadoop_delete(spark, table_path(target, version))
+        if not kept:
+            _hadoop_delete(spark, table_path(target, version))
         raise
     return staged

@@ -161,15 +161,68 @@ def test_models_resume_from_the_ingested_tables(spark):
     assert resumed == {name: whole[name] for name in resumed} and len(resumed) == 5
 
 
-def test_csv_columns_are_bound_by_name_in_every_file(spark):
-    from contrail.sources.files import csv_scan
-
+def csv_folder(texts: dict[str, str]) -> str:
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name, text in (("a", "origin,dest\nAAA,BBB\n"), ("b", "dest,origin\nBBB,AAA\n"), ("c", "dest\nCCC\n")):
+    for name, text in texts.items():
         with open(f"{folder}/{name}.csv", "w") as file:
             file.write(text)
-    rows = csv_scan(spark, folder).select("origin", "dest").collect()
+    return folder
+
+
+def test_csv_columns_are_bound_by_name_in_every_file(spark):
+    from contrail.sources.files import csv_scan
+
+    folder = csv_folder({"a": "origin,dest\nAAA,BBB\n", "b 2": "dest,origin\nBBB,AAA\n", "c": "dest\nCCC\n", "d": ""})
+    rows = csv_scan(spark, folder, required=["dest"]).select("origin", "dest").collect()
     assert sorted(map(tuple, rows), key=str) == [("AAA", "BBB"), ("AAA", "BBB"), (None, "CCC")]
+    for required in (None, ["origin"]):
+        with pytest.raises(SourceError, match=r"c\.csv lacks columns \['origin'\]"):
+            csv_scan(spark, folder, required=required)
+
+
+def scheduled_run(spark, source: str, target: str, *arguments: str) -> None:
+    spark.conf.set("spark.contrail.source", source)
+    spark.conf.set("spark.contrail.target", target)
+    try:
+        jobs.main(list(arguments))
+    finally:
+        spark.conf.unset("spark.contrail.source")
+        spark.conf.unset("spark.contrail.target")
+
+
+def test_a_file_that_lacks_a_column_stops_the_scheduled_run(spark):
+    import os
+
+    from contrail.sources.files import csv_write
+
+    source, target = tempfile.mkdtemp(prefix="run-", dir="/tmp"), fresh_target()
+    csv_write(raw_frame(spark, GOLDEN[:8]), f"{source}/whole", num_files=1)
+    csv_write(raw_frame(spark, GOLDEN[8:]).drop("taxi_in"), f"{source}/lacking", num_files=1)
+    with pytest.raises(SourceError, match=r"lacking/.*\.csv lacks columns \['taxi_in'\]"):
+        scheduled_run(spark, f"{source}/*", target)
+    assert not os.path.exists(target)
+
+
+def test_a_run_whose_models_failed_is_finished_from_its_own_ingest(spark, monkeypatch):
+    from contrail.sources.files import csv_write, unfinished_run, unused_versions
+
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landing"
+    csv_write(raw_frame(spark), source, num_files=2)
+    target, undisturbed = fresh_target(), fresh_target()
+    jobs.daily_refresh(raw_frame(spark, GOLDEN[:4]), target)
+    before = all_tables(spark, target)
+    with monkeypatch.context() as broken:
+        def fail(*_):
+            raise RuntimeError("the last model fails")
+        broken.setattr(jobs.gold, "least_delay_airline_per_airport", fail)
+        with pytest.raises(RuntimeError, match="last model"):
+            scheduled_run(spark, source, target)
+    assert all_tables(spark, target) == before and unfinished_run(spark, target)
+    scheduled_run(spark, "absent", target, "models")
+    jobs.daily_refresh(raw_frame(spark), undisturbed)
+    assert all_tables(spark, target) == all_tables(spark, undisturbed)
+    assert len(stored_rows(spark, target, "silver_table")) == 10 and not unfinished_run(spark, target)
+    assert len(unused_versions(spark, target)) == 1  # the first run's tables
 
 
 def test_line_breaks_in_quotes_are_refused_or_read(spark):

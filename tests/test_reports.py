@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.plans import checks, planning, reports, silver
 from oracle import assert_same
@@ -44,3 +45,19 @@ def test_histogram_bands_cover_every_row(spark, data_dir):
     hist = reports.run_departure_delay_histogram(spark, root).groupBy("op_unique_carrier").sum("flights")
     totals = spark.read.parquet(f"{root}/flight_facts.parquet").groupBy("op_unique_carrier").count()
     assert sorted(map(tuple, hist.collect())) == sorted(map(tuple, totals.collect()))
+
+
+def test_hours_between_landings_do_not_depend_on_the_time_zone(spark):
+    from fixtures import GOLDEN, raw_frame
+
+    one = raw_frame(spark, GOLDEN[:1])
+    landed = lambda file, day: one.withColumns({
+        "source_file": F.lit(file), "loaded_at": F.lit(f"2024-03-{day} 12:00:00").cast("timestamp_ntz")})
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("Europe/Berlin", "America/New_York", "UTC"):  # clocks change on 31 March in Berlin
+            spark.conf.set("spark.sql.session.timeZone", name)
+            found = silver.redelivery_lag(landed("a", 30).unionByName(landed("b", 31))).collect()
+            assert {r.source_file: r.median_lag_hours for r in found} == {"a": None, "b": 24.0}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
