@@ -37,12 +37,17 @@ class CheckFailed(RuntimeError):
     """A staged table broke a key, reference or rule check; nothing was replaced."""
 
 
+def file_path() -> Column:
+    """Path of the file that a row was read from, as it has to be given to read it again."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def file_headers(spark: SparkSession, paths: str | Sequence[str], name: Column | None = None) -> DataFrame:
     """The first line of every text file, found in tasks: ``(path, name, header)``; an empty file has none.
 
     ``name`` tells what a file is called, by default the last part of its path.
     """
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = file_path()
     lines = spark.read.text(paths).select(
         path.alias("path"), (F.regexp_extract(path, "[^/]+$", 0) if name is None else name).alias("name"), "value",
         F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at"))
