@@ -54,7 +54,7 @@ SERVICE_RULES = (
     Rule("slack", "xox[abprs]-", "[A-Za-z0-9\\-]+", least=20),
     Rule("stripe", "[rs]k_live_", "[A-Za-z0-9]+", least=24),
     Rule("google", "AIza", "[A-Za-z0-9_\\-]+", least=39),
-    Rule("jwt", "eyJ", "[A-Za-z0-9_\\-]+[.]eyJ[A-Za-z0-9_\\-]+[.][A-Za-z0-9_\\-]+", least=30),
+    Rule("jwt", "eyJ[A-Za-z0-9_\\-]+[.]eyJ[A-Za-z0-9_\\-]+[.][A-Za-z0-9_\\-]", "[A-Za-z0-9_\\-]*", least=30),
     Rule("private_key", "-----BEGIN ", "([A-Z]+ )*PRIVATE KEY-----"),
 )
 RULES = BASE_RULES + SERVICE_RULES
@@ -69,34 +69,35 @@ class Scanner:
     def __init__(self, rules: tuple[Rule, ...], scan: Automaton, exact: list[Automaton],
                  starts: list[Automaton]) -> None:
         self.rules, self.exact, self.starts = rules, exact, starts
-        # A state is a list of the states that follow each byte, then its note: one lookup per byte.
+        # A state is a list of the states that follow each byte, then its note and the rules whose start ends there.
         states = [[] for _ in scan.steps]
         for number, state in enumerate(states):
             state += [states[to] for to in scan.steps[number][scan.classes]]
-            state.append(_ENDS if scan.accepts[number] else _IDLE if number == 0 else _UNDER_WAY)
+            ended = int(scan.accepts[number])
+            state += [_ENDS if ended else _IDLE if number == 0 else _UNDER_WAY, ended]
         self.start = states[0]
 
-    def stretches(self, data: bytes) -> list[tuple[int, int]]:
-        """Where matches begin: from when one may have begun until none is under way."""
-        found, state, begun, hit = [], self.start, 0, False
+    def stretches(self, data: bytes) -> list[tuple[int, int, int]]:
+        """Where matches begin, from when one may have begun until none is under way, and the bits of their rules."""
+        found, state, begun, hit = [], self.start, 0, 0
         for at, byte in enumerate(data):
             state = state[byte]
             if note := state[256]:
                 if note == _ENDS:
-                    hit = True
+                    hit |= state[257]
                 else:
                     if hit:
-                        found.append((begun, at + 1))
-                        hit = False
+                        found.append((begun, at + 1, hit))
+                        hit = 0
                     begun = at + 1
-        return [*found, (begun, len(data))] if hit else found
+        return [*found, (begun, len(data), hit)] if hit else found
 
     def spans(self, data: bytes) -> list[tuple[int, int, int]]:
         """All spans as ``(start, rule, end)`` in bytes, in that order."""
         found, resume = [], [0] * len(self.rules)
-        for begun, end in self.stretches(data):
+        for begun, end, seen in self.stretches(data):
             for number, (rule, exact, start) in enumerate(zip(self.rules, self.exact, self.starts)):
-                at = max(begun, resume[number])
+                at = max(begun, resume[number]) if seen >> number & 1 else end
                 while at < end:
                     last = longest(exact, data, at)
                     if last < 0:
