@@ -48,6 +48,9 @@ NUMBER = re.compile(
     r"|(?P<date>\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?!\w))"
     r"|(?<![\w+])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}|\+\d{2} ?\d(?: ?\d\d){4}"
     r"|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\w)")
+#: Country codes of two digits; those that begin with 1 or 7 have one digit, all others three.
+TWO_DIGIT_COUNTRIES = ("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 "
+                       "60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98").split()
 LETTERS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
            "".join(chr(c) for c in range(0xDF, 0x100) if c != 0xF7))
 
@@ -103,13 +106,18 @@ def check_digit(digits: str) -> str:
     return str(-sum(d // 10 + d % 10 for d in doubled) % 10)
 
 
+def _with_digits(text: str, digits: str) -> str:
+    """The text with its digits replaced in turn."""
+    fresh = iter(digits)
+    return re.sub(r"\d", lambda _: next(fresh), text)
+
+
 def _card(text: str, key: bytes) -> str:
     digits = re.sub(r"\D", "", text)
     if check_digit(digits[:-1]) != digits[-1]:
         return text
     changed = permute_characters(digits[:-1], key, "card")
-    fresh = iter(changed + check_digit(changed))
-    return re.sub(r"\d", lambda _: next(fresh), text)
+    return _with_digits(text, changed + check_digit(changed))
 
 
 def _address(text: str, key: bytes) -> str:
@@ -133,8 +141,10 @@ def _date(text: str, key: bytes) -> str:
 
 
 def _phone(text: str, key: bytes) -> str:
-    country = re.match(r"\+\d{1,3}(?=[ .(-])|", text).group()
-    return country + permute_characters(text[len(country):], key, "phone")
+    """Only the digits count, so a number has one pseudonym in all its spellings."""
+    digits = re.sub(r"\D", "", text)
+    country = 0 if text[0] != "+" else 1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_COUNTRIES else 3
+    return _with_digits(text, digits[:country] + permute_characters(digits[country:], key, "phone"))
 
 
 _NUMBERS: dict[str, Callable[[str, bytes], str]] = {"card": _card, "address": _address, "date": _date, "phone": _phone}

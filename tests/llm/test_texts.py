@@ -120,3 +120,28 @@ def test_odd_rows_and_empty_tables(spark, odd_documents, no_documents, tokenizer
         assert token_counts.count_tokens(documents, vocabulary).filter("n_tokens >= 0").count() == rows
         changed = documents.select("text", pseudonyms.pseudonyms_of(F.col("text"), KEY).alias("new"))
         assert changed.filter("text <=> new.text").count() == rows
+
+
+def test_long_runs_of_beginnings_are_scanned_in_proportion_to_their_length():
+    import time
+
+    scanner = secret_scan.Scanner(*secret_scan.compile_rules(secret_scan.RULES))
+    # Made-up keys: many beginnings of a token without its other parts, and a hexadecimal key among them.
+    run, key = b"eyJ" * 170_000, b"0123456789abcdef" * 2
+    began = time.process_time()
+    assert scanner.spans(run + run) == []
+    assert scanner.spans(run + b"-" + key + b"-" + run) == [(len(run) + 1, 2, len(run) + 1 + len(key))]
+    assert time.process_time() - began < 20
+    token = b"eyJab.eyJcd-ef.0123456789_ABCDEFGH"
+    assert scanner.spans(b"x " + token + b" eyJab.eyJcd.e") == [(2, 8, 2 + len(token))]
+
+
+def test_a_phone_number_has_one_pseudonym_in_all_spellings():
+    key = b"key for this test"
+    digits = set()
+    for text in ("+1 (017) 555-7713", "+1 017 555 7713", "+1-017-555-7713", "+10175557713"):
+        changed, counts = pseudonyms.pseudonymise(text, key)
+        assert counts["phone"] == 1 and changed.startswith("+1") and changed != text
+        assert re.sub(r"\d", "0", changed) == re.sub(r"\d", "0", text)
+        digits.add(re.sub(r"\D", "", changed))
+    assert len(digits) == 1
