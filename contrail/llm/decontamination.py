@@ -12,6 +12,11 @@ nearly all other windows before anything is shuffled; it can let too many throug
 never too few. Hits that lie close together travel as one row with the hashes of the
 words around them, so texts are not read again.
 
+Phrases that many benchmark texts share, such as the opening of a question, would pair each of
+them with every document that has the phrase. Where a seed is that common, whole windows around it
+are hashed instead, without each choice of words that may differ, so only texts that really agree
+are paired.
+
 Defined results: a null or empty text contains nothing and is found nowhere. Words are
 what white space and punctuation of any script leave, in whatever case; in scripts written
 without spaces, such as Chinese, Japanese and Thai, each character is a word. Benchmark texts
@@ -31,6 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm import words
+from contrail.llm.bits import bit_table, known
 from contrail.plans.tables import table_file
 from contrail.session import pin
 
@@ -41,8 +47,9 @@ WINDOW = 13
 AGREEING = 0.8
 #: A text shorter than ``WINDOW`` is cut into so many parts; its masks ignore one for each word that may differ.
 PARTS = 5
-#: Size of the bit table: 2**26 bits are 8 MB, for any benchmark.
-TABLE_BITS = 26
+
+#: A seed at more places of the benchmark than this is too common to pair texts by.
+COMMON = 50
 
 SEPARATORS = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 UNSPACED = ("Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tai_Le", "New_Tai_Lue",
@@ -71,11 +78,11 @@ def short_masks(length: int) -> list[str]:
 
 
 def _seeds(hashes: np.ndarray, bounds: np.ndarray, lengths: Iterable[int],
-           whole: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+           whole_below: int = WINDOW) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, its hash at every place and whether it counts there.
 
-    It counts where it stays within one text. Masks for texts of the given short ``lengths`` count,
-    if ``whole``, only where they cover a whole text.
+    It counts where it stays within one text. Of the masks for texts of the given short ``lengths``,
+    those for fewer than ``whole_below`` words count only where they cover a whole text.
     """
     sizes = np.diff(bounds)
     end = np.repeat(bounds[1:], sizes)
@@ -85,7 +92,7 @@ def _seeds(hashes: np.ndarray, bounds: np.ndarray, lengths: Iterable[int],
         for number, mask in enumerate(short_masks(length)):
             before = mask.index("1")
             seeds, valid = _masked(hashes, end, mask.strip("0"), 100 * length + number)
-            if whole:
+            if length < whole_below:
                 valid &= np.isin(np.arange(len(valid)), bounds[:-1][sizes == length] + before)
             yield seeds, valid
 
@@ -99,11 +106,6 @@ def _masked(hashes: np.ndarray, end: np.ndarray, mask: str, salt: int) -> tuple[
     return words.mix(total, salt), np.arange(len(total)) + len(mask) <= end[:len(total)]
 
 
-def _table_places(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keep = np.uint64((1 << TABLE_BITS) - 1)
-    return seeds & keep, (seeds >> np.uint64(32)) & keep
-
-
 def _benchmark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per benchmark text: its words' hashes, and its seeds with their places."""
     for batch in batches:
@@ -111,7 +113,7 @@ def _benchmark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for hashes, bounds in _hashed_words(batch["text"]):
             sizes = np.unique(np.diff(bounds))
             short = sizes[(sizes > 0) & (sizes < WINDOW)].tolist()
-            seeds = [(s[valid], np.flatnonzero(valid)) for s, valid in _seeds(hashes, bounds, short, whole=True)]
+            seeds = [(s[valid], np.flatnonzero(valid)) for s, valid in _seeds(hashes, bounds, short)]
             values, places = (np.concatenate(x) for x in zip(*seeds))
             order = np.argsort(places, kind="stable")
             values, places = values[order], places[order]
@@ -126,21 +128,15 @@ def _benchmark_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             done += len(bounds) - 1
 
 
-def _document_rows(table: np.ndarray, lengths: list[int]):
+def _document_rows(table: np.ndarray, lengths: list[int], whole_below: int):
     """One row per run of close hits: the words around it, where they begin, and the seeds with their places."""
-    def known(seeds: np.ndarray) -> np.ndarray:
-        found = np.ones(len(seeds), dtype=bool)
-        for places in _table_places(seeds):
-            found &= (table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        return found
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, done = [], 0
             for hashes, bounds in _hashed_words(batch["text"]):
                 hits = []
-                for seeds, valid in _seeds(hashes, bounds, lengths):
-                    at = np.flatnonzero(valid & known(seeds))
+                for seeds, valid in _seeds(hashes, bounds, lengths, whole_below):
+                    at = np.flatnonzero(valid & known(table, seeds))
                     hits.append(np.column_stack((at, seeds[at].view(np.int64))))
                 hits = np.concatenate(hits)
                 hits = hits[np.argsort(hits[:, 0], kind="stable")]
@@ -162,6 +158,55 @@ def _document_rows(table: np.ndarray, lengths: list[int]):
     return run
 
 
+def window_seeds(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows around seeds at some ``places``, each without the words that may differ, and their starts.
+
+    Two windows share one if and only if they agree in enough words.
+    """
+    starts = np.unique(places[:, None] - np.arange(WINDOW - min(map(len, MASKS)) + 1))
+    starts = starts[(starts >= 0) & (starts <= len(hashes) - WINDOW)]
+    parts = np.empty((len(starts), WINDOW), dtype=np.uint64)
+    for k in range(WINDOW):
+        parts[:, k] = words.mix(hashes[starts + k], 2000 + k)
+    whole = parts.sum(axis=1)
+    differing = WINDOW - int(np.ceil(AGREEING * WINDOW))
+    seeds = [words.mix(whole - parts[:, list(out)].sum(axis=1), 3000 + number)
+             for number, out in enumerate(itertools.combinations(range(WINDOW), differing))]
+    return np.concatenate(seeds), np.tile(starts, len(seeds))
+
+
+def _wide_rows(table: np.ndarray | None = None):
+    """``window_seeds`` of rows ``(owner, hashes, places)``, and of those only what the table may hold."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                seeds, at = window_seeds(batch["hashes"][row].values.to_numpy().view(np.uint64),
+                                         batch["places"][row].values.to_numpy().astype(np.int64))
+                if table is not None:
+                    there = known(table, seeds)
+                    seeds, at = seeds[there], at[there]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(seeds), batch["owner"][row].as_py())), pa.array(seeds.view(np.int64)),
+                     pa.array(at.astype(np.int32))], ["owner", "seed", "at"])
+    return run
+
+
+def _common_alignments(common: DataFrame, item_seeds: DataFrame, items: DataFrame, runs: DataFrame) -> DataFrame:
+    """Where texts lie on each other by windows around common seeds: ``(run, row, length, shift)``."""
+    schema = "owner long, seed long, at int"
+    around = lambda seeds, texts, owner, at, hashes: seeds.join(common, "seed", "left_semi").groupBy(owner).agg(
+        F.collect_set(at).alias("places")).join(texts, owner).select(
+        F.col(owner).alias("owner"), F.col(hashes).alias("hashes"), "places")
+    ours = pin(around(item_seeds.filter(F.col("length") >= WINDOW), items.select("row", "item_words"), "row", "item_at", "item_words")
+               .mapInArrow(_wide_rows(), schema))
+    theirs = around(runs.select("run", F.inline("seeds")), runs.select("run", "around"), "run", "at", "around") \
+        .mapInArrow(_wide_rows(bit_table(ours.select("seed"))), schema)
+    lengths = items.select("row", F.size("item_words").alias("length"))
+    return theirs.toDF("run", "seed", "at").join(ours.toDF("row", "seed", "item_at"), "seed") \
+        .select("run", "row", (F.col("at") - F.col("item_at")).alias("shift")).distinct().join(lengths, "row") \
+        .select("run", "row", "length", "shift")
+
+
 def overlap(item: np.ndarray, around: np.ndarray, shift: int) -> tuple[int, int, int]:
     """Words of ``around`` that passing windows cover, as start and end, and how many of them agree.
 
@@ -191,30 +236,41 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
                             text_column: str = "text", item_column: str = "item_id",
-                            item_text_column: str = "text", shortest: int = 1) -> DataFrame:
+                            item_text_column: str = "text", whole_below: int = 1) -> DataFrame:
     """Benchmark passages in documents: ``(id, item_id, first_word, end_word, agreeing_words)``.
 
-    One row per document and benchmark text of at least ``shortest`` words, for the passage with the most
-    agreeing words.
+    One row per document and benchmark text, for the passage with the most agreeing words. A benchmark
+    text of fewer than ``whole_below`` words is found only in documents that consist of nothing else.
     """
     items = benchmark.select(F.col(item_column).alias("id"), spaced(F.col(item_text_column)).alias("text"))
     item_type = items.schema["id"].dataType.simpleString()
     items = pin(items.mapInArrow(_benchmark_rows, f"item {item_type}, item_words array<long>, "
                                                   "seeds array<struct<seed: long, item_at: int>>")
-                .withColumn("row", F.monotonically_increasing_id())).filter(F.size("item_words") >= shortest)
-    item_seeds = items.select("row", F.inline("seeds"))
+                .withColumn("row", F.monotonically_increasing_id()))
+    item_seeds = items.select("row", F.size("item_words").alias("length"), F.inline("seeds"))
     lengths = [r[0] for r in items.select(F.size("item_words").alias("n")).filter(F.col("n").between(1, WINDOW - 1))
                .distinct().orderBy("n").collect()]
 
     texts = documents.select(F.col(id_column).alias("id"), spaced(F.col(text_column)).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    find = _document_rows(_bit_table(item_seeds), lengths)
+    find = _document_rows(bit_table(item_seeds.select("seed")), lengths, whole_below)
     runs = pin(texts.mapInArrow(find, f"id {id_type}, begin int, around array<long>, "
                                       "seeds array<struct<seed: long, at: int>>")
                .withColumn("run", F.monotonically_increasing_id()))
-    alignments = runs.select("run", F.inline("seeds")).join(item_seeds, "seed") \
-        .select("run", "row", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    pairs = alignments.join(runs.drop("seeds"), "run").join(items.drop("seeds"), "row")
+    common = pin(item_seeds.filter(F.col("length") >= WINDOW).groupBy("seed").count().filter(F.col("count") > COMMON)
+                 .select("seed", F.lit(True).alias("common")))
+    rare = item_seeds.join(common, "seed", "left").filter((F.col("length") < WINDOW) | F.col("common").isNull())
+    alignments = runs.select("run", F.inline("seeds")).join(rare, "seed") \
+        .select("run", "row", "length", (F.col("at") - F.col("item_at")).alias("shift"))
+    if not common.isEmpty():
+        alignments = alignments.unionByName(_common_alignments(common, item_seeds, items, runs))
+    alignments = alignments.distinct()
+    # Of a long stretch of hits, a pair takes only the words that the benchmark text lies on.
+    first = F.greatest("shift", F.lit(0))
+    stretches = alignments.join(runs.drop("seeds"), "run").select(
+        "id", "row", (F.col("begin") + first).alias("begin"), (F.col("shift") - first).alias("shift"),
+        F.slice("around", first + 1, F.col("shift") + F.col("length") - first).alias("around"))
+    pairs = stretches.join(items.drop("seeds"), "row")
     found = pairs.select("id", "begin", "around", "item", "item_words", "shift") \
         .mapInPandas(_verify, f"id {id_type}, item {item_type}, start int, end int, agreeing int")
     best = F.max(F.struct("agreeing", (-F.col("start")).alias("before"), "end"))
@@ -223,19 +279,6 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, id_colum
         F.col("best.end").alias("end_word"), F.col("best.agreeing").alias("agreeing_words"))
 
 
-def _bit_table(seeds: DataFrame) -> np.ndarray:
-    """Mark each seed's two places; at most 2**(TABLE_BITS - 6) rows of 64 bits come back, for any benchmark."""
-    size = 1 << TABLE_BITS
-    low = F.col("seed").bitwiseAND(size - 1)
-    high = F.shiftrightunsigned("seed", 32).bitwiseAND(size - 1)
-    marks = seeds.select(F.explode(F.array(low, high)).alias("place")).groupBy(
-        F.shiftright("place", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas()
-    table = np.zeros(size >> 6, dtype="<i8")
-    table[marks["word"].to_numpy(dtype=np.int64)] = marks["bits"].to_numpy(dtype=np.int64)
-    return table.view(np.uint8)
-
-
 def run_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that contains a passage of ``benchmark``, with the passage's place."""
     return find_benchmark_passages(spark.read.parquet(table_file(tables_dir, "documents")),

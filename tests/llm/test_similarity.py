@@ -73,9 +73,41 @@ def test_short_benchmark_texts_are_found(spark):
     copies[11] = ["t3x0", "t3x1", "other", *texts[7][:5]]
     frame = lambda rows, key: spark.createDataFrame([(k, " ".join(v)) for k, v in rows.items()], f"{key} int, text string")
     documents = frame({k: ["before", *v, "after"] for k, v in copies.items()}, "doc_id")
-    for shortest in (1, 6):
-        found = decontamination.find_benchmark_passages(documents, frame(texts, "item_id"), shortest=shortest).collect()
-        assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in texts if k >= shortest]
+    alone = frame({20 + k: text for k, text in texts.items() if k < 6}, "doc_id")
+    for whole_below in (1, 6):
+        found = decontamination.find_benchmark_passages(documents.unionByName(alone), frame(texts, "item_id"),
+                                                        whole_below=whole_below).collect()
+        assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in texts if k >= whole_below] + [(21, 1), (23, 3)]
+
+
+def agreeing_texts(documents: list, items: list) -> set[tuple[int, int]]:
+    """Pairs where some window of 13 words, or a whole shorter benchmark text, agrees in four fifths of its words."""
+    found = set()
+    for (d, document), (i, item) in itertools.product(enumerate(documents), enumerate(items)):
+        width = min(13, len(item))
+        if any(sum(a == b for a, b in zip(document[s:s + width], item[k:k + width])) >= 0.8 * width
+               for s in range(len(document) - width + 1) for k in range(len(item) - width + 1)):
+            found.add((d, i))
+    return found
+
+
+def test_passages_equal_brute_force_also_behind_common_openings(spark, monkeypatch):
+    random.seed(12)
+    opening = [f"o{k}" for k in range(9)]
+    items = [opening + [f"i{i}x{k}" for k in range(random.randint(4, 12))] for i in range(25)]
+    documents = []
+    for d in range(60):
+        item = list(items[d % 25])
+        for place in random.sample(range(len(item)), random.randint(0, 5)):
+            item[place] = f"other{d}x{place}"
+        documents.append([f"b{d}"] * random.randint(0, 3) + (item if d < 45 else opening + [f"d{d}x{k}" for k in range(20)]))
+    frame = lambda rows, key: spark.createDataFrame([(k, " ".join(row)) for k, row in enumerate(rows)], f"{key} int, text string")
+    expected = agreeing_texts(documents, items)
+    assert 20 < len(expected) < 60
+    for common in (decontamination.COMMON, 5):
+        monkeypatch.setattr(decontamination, "COMMON", common)
+        found = decontamination.find_benchmark_passages(frame(documents, "doc_id"), frame(items, "item_id")).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == expected
 
 
 def test_passages_with_changed_words_are_found(spark):
