@@ -21,7 +21,7 @@ from contrail.session import pin
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, trained on all labels, rejects."""
+    """Drop documents that the quality classifier, trained on all labels, rejects; it scores null as an empty text."""
     score = quality_scorer(docs, spark.read.parquet(table_file(sf_dir, "labels")))
     return docs.filter(score(F.col("text")) >= GOOD)
 
@@ -41,22 +41,29 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark passage; equal texts share the verdict.
 
-    Benchmark texts of fewer than six words, such as "yes", stand in many documents by chance and drop none.
+    Benchmark texts of fewer than six words, such as "yes", stand in many documents by chance and drop only
+    those that consist of nothing else. Null and empty texts stay.
     """
     by_text = docs.select(F.md5("text").alias("text_key"), "text")
     found = find_benchmark_passages(by_text, spark.read.parquet(table_file(sf_dir, "benchmark")), id_column="text_key",
-                                    shortest=6)
+                                    whole_below=6)
     passages = found.select("text_key").distinct()
     return docs.join(passages, F.md5(docs["text"]) == passages["text_key"], "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or sample documents so that the sources, weighing 5, 2, 1 in turn, reach their targets."""
+    """Repeat or sample documents so that the sources, weighing 5, 2, 1 in turn, reach their targets.
+
+    Null and empty texts, which have no words, are repeated and sampled like the others of their source.
+    """
     return repeat_documents(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents into 16 shards of nearly equal bytes."""
+    """Deal the documents, null and empty texts included, into 16 shards of nearly equal bytes.
+
+    The number of the shard is in ``shard``; a column of that name is replaced.
+    """
     return deal_into_shards(docs)
 
 
