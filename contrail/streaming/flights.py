@@ -9,9 +9,8 @@ written twice.
 - ``start_silver_ingest``: clean each batch like the batch ingest and append
   flights that are not stored yet, valid ones to the silver table and failing
   ones to a quarantine table. What is known is looked up in those tables, so
-  no state grows with the number of flights.
-- ``start_departure_counts``, ``start_route_counts``: running counts of the
-  accepted flights, per origin and per route.
+  no state grows with the number of flights. Running counts of the accepted
+  flights, per origin and per route, are stored with every batch.
 - ``start_airport_upsert``: merge the newest location of every airport into
   the stored dimension.
 - ``start_daily_late_share``: daily departures and late departures, each day
@@ -63,7 +62,8 @@ def raw_stream(spark: SparkSession, folder: str, pattern: str | None = None, fmt
     Files are picked up in modification order; ``max_files_per_trigger``
     bounds each micro-batch.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    # A file that was copied with an old modification time is read as well, instead of being skipped.
+    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFileAge", "36500d")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
@@ -92,22 +92,32 @@ def stream_root(spark: SparkSession) -> str:
 
 
 def locations(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    """``(checkpoint, target)`` folders for one streaming job over one source.
+    """``(checkpoint, target)`` folders for one streaming job over the files of ``source``.
 
-    The target folder records the name of the checkpoint that feeds it, so a
-    rerun resumes from that checkpoint, while a new or emptied target starts
-    a new checkpoint instead of resuming one whose output is gone. The
-    library version is part of the target name, so a changed query never
-    resumes from a checkpoint written by an earlier version of itself.
+    A rerun gets the folders of the run before, so it reads only files added since. When a
+    file that an earlier run had found is gone or changed, or the job's whole folder was
+    removed, the job begins anew in new folders. The library version is part of the path, so a changed
+    query never resumes from a checkpoint written by an earlier version of itself.
     """
-    target = f"{warehouse_dir(spark)}/contrail_streams/{name}/{source_tag(source)}-v{__version__}"
-    marker = f"{target}/_checkpoint_name"
+    root = f"{warehouse_dir(spark)}/contrail_streams/{name}/{source_tag(source)}-v{__version__}"
+    found = f"{root}/_files"
+    # Only names, lengths and times are read, in tasks.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source) \
+        .select("path", "length", "modificationTime")
     try:
-        token = spark.read.text(marker).first()[0]
+        earlier = spark.read.parquet(found)
+        token = earlier.agg(F.max_by("token", "noted_at")).first()[0]
+        known = earlier.filter(F.col("token") == token).select(*files.columns)
+        added = files.join(known, files.columns, "left_anti")
+        anew = not known.join(files, files.columns, "left_anti").isEmpty()
     except AnalysisException:
-        token = run_token()
-        spark.createDataFrame([(token,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
-    return f"{stream_root(spark)}/{name}/{token}", target
+        anew = True
+    if anew:
+        token, added = run_token(), files
+    if not added.isEmpty():
+        added.select(F.lit(token).alias("token"), F.current_timestamp().alias("noted_at"), *files.columns) \
+            .write.mode("append").parquet(found)
+    return f"{stream_root(spark)}/{name}/{token}", f"{root}/{token}"
 
 
 def _start(df: DataFrame, checkpoint: str, mode: str, sink: Callable[[DataFrame, int], None],
@@ -174,40 +184,25 @@ def _append_new(flights: DataFrame, path: str, batch_id: int) -> DataFrame:
 def start_silver_ingest(raw: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
                         strict: bool = True) -> StreamingQuery:
     """Append distinct valid flights to ``target/silver_flights`` and failing ones to
-    ``target/rejected_flights``.
+    ``target/rejected_flights``, and count the valid ones.
+
+    After every batch, ``target/departure_counts`` holds the accepted flights per origin and
+    ``target/route_counts`` those per directed route; ``read_latest_batch`` reads them.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _append_new(batch.filter("is_valid").drop("is_valid"), f"{target}/silver_flights", batch_id)
+        accepted = _append_new(batch.filter("is_valid").drop("is_valid"), f"{target}/silver_flights", batch_id)
         _append_new(batch.filter("not is_valid"), f"{target}/rejected_flights", batch_id)
         batch.unpersist()
+        routes = accepted.groupBy("origin_airport_id", "dest_airport_id").agg(F.count("*").alias("flights"))
+        _write_batch(_add_to_totals(routes, f"{target}/route_counts", batch_id, ["origin_airport_id", "dest_airport_id"]),
+                     f"{target}/route_counts", batch_id)
+        totals = batch.sparkSession.read.parquet(f"{target}/route_counts/batch_id={batch_id}")
+        _write_batch(totals.groupBy("origin_airport_id").agg(F.sum("flights").alias("departures")),
+                     f"{target}/departure_counts", batch_id)
     return _start(cleaned_flights(raw, strict), checkpoint, "append", sink, trigger)
 
 
-def _start_counts(raw: DataFrame, target: str, checkpoint: str, trigger: dict | None, name: str, count: str,
-                  keys: list[str]) -> StreamingQuery:
-    """Accept flights like the ingest and keep their count per ``keys`` in ``target/name``."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        accepted = _append_new(batch, f"{target}/silver_flights", batch_id)
-        new = accepted.groupBy(*keys).agg(F.count("*").alias(count))
-        _write_batch(_add_to_totals(new, f"{target}/{name}", batch_id, keys), f"{target}/{name}", batch_id)
-        batch.unpersist()
-    return _start(cleaned_flights(raw).filter("is_valid").drop("is_valid"), checkpoint, "append", sink, trigger)
-
-
-def start_departure_counts(raw: DataFrame, target: str, checkpoint: str, trigger: dict | None = None
-                           ) -> StreamingQuery:
-    """Running count of accepted flights per origin, stored after every batch."""
-    return _start_counts(raw, target, checkpoint, trigger, "departure_counts", "departures", ["origin_airport_id"])
-
-
-def start_route_counts(raw: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running count of accepted flights per directed route, stored after every batch."""
-    return _start_counts(raw, target, checkpoint, trigger, "route_counts", "flights",
-                         ["origin_airport_id", "dest_airport_id"])
-
-
 # --------------------------------------------------------------------------
 # Airport dimension upsert
 # --------------------------------------------------------------------------
@@ -249,7 +244,7 @@ def start_daily_late_share(raw: DataFrame, target: str, checkpoint: str, trigger
     emitted to ``target/daily_late_share`` once a row landed
     ``allowed_disorder`` after the day's deadline; until then its counts are
     kept in ``target/open_days``. Rows may arrive out of landing order by
-    ``allowed_disorder``. ``read_daily_late_share`` reads the result.
+    ``allowed_disorder``, also between runs. ``read_daily_late_share`` reads the result.
     """
     landed = raw.withColumn("landed_at", F.col("loaded_at").cast("timestamp")) \
         .withWatermark("landed_at", allowed_disorder) \
@@ -304,17 +299,9 @@ def start_load_audit(raw: DataFrame, target: str, checkpoint: str, trigger: dict
 # Entry points over a directory of tables: run to the end of the input
 # --------------------------------------------------------------------------
 
-def _contents(spark: SparkSession, path: str) -> str:
-    """A text that changes whenever a file or folder of files is replaced or added to."""
-    where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = where.getFileSystem(spark._jsc.hadoopConfiguration())
-    return f"{path}:{fs.getContentSummary(where).getLength()}:{fs.getFileStatus(where).getModificationTime()}"
-
-
 def _run(spark: SparkSession, root: str, name: str, starter) -> str:
     path = table_file(root, FLIGHT_ROWS)
-    # A table that was replaced or added to is read anew, not continued from where the old one ended.
-    checkpoint, target = locations(spark, name, _contents(spark, path))
+    checkpoint, target = locations(spark, name, path)
     # A pattern makes Spark stream a single file as well as a folder of part files.
     query = starter(raw_stream(spark, f"{path[:-1]}[{path[-1]}]"), target, checkpoint)
     query.awaitTermination()
@@ -323,19 +310,21 @@ def _run(spark: SparkSession, root: str, name: str, starter) -> str:
     return target
 
 
+def _ingested(spark: SparkSession, root: str) -> str:
+    """Bring the stored flights and their counts up to date; three reports share them."""
+    return _run(spark, root, "stream_ingest_silver", start_silver_ingest)
+
+
 def run_stream_ingest_silver(spark: SparkSession, root: str) -> DataFrame:
-    target = _run(spark, root, "stream_ingest_silver", start_silver_ingest)
-    return read_batches(spark, f"{target}/silver_flights").select(*SILVER_COLUMNS)
+    return read_batches(spark, f"{_ingested(spark, root)}/silver_flights").select(*SILVER_COLUMNS)
 
 
 def run_stream_departure_counts(spark: SparkSession, root: str) -> DataFrame:
-    target = _run(spark, root, "stream_departure_counts", start_departure_counts)
-    return read_latest_batch(spark, f"{target}/departure_counts")
+    return read_latest_batch(spark, f"{_ingested(spark, root)}/departure_counts")
 
 
 def run_stream_route_counts(spark: SparkSession, root: str) -> DataFrame:
-    target = _run(spark, root, "stream_route_counts", start_route_counts)
-    return read_latest_batch(spark, f"{target}/route_counts")
+    return read_latest_batch(spark, f"{_ingested(spark, root)}/route_counts")
 
 
 def run_stream_airport_upsert(spark: SparkSession, root: str) -> DataFrame:

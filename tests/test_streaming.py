@@ -43,9 +43,9 @@ def _feed(work, folder, upto):
 STREAMS = {
     "stream_ingest_silver": (st.start_silver_ingest, st.STREAM_INGEST_SILVER_SQL,
                              lambda sp, t: st.read_batches(sp, f"{t}/silver_flights")),
-    "stream_departure_counts": (st.start_departure_counts, st.STREAM_DEPARTURE_COUNTS_SQL,
+    "stream_departure_counts": (st.start_silver_ingest, st.STREAM_DEPARTURE_COUNTS_SQL,
                                 lambda sp, t: st.read_latest_batch(sp, f"{t}/departure_counts")),
-    "stream_route_counts": (st.start_route_counts, st.STREAM_ROUTE_COUNTS_SQL,
+    "stream_route_counts": (st.start_silver_ingest, st.STREAM_ROUTE_COUNTS_SQL,
                             lambda sp, t: st.read_latest_batch(sp, f"{t}/route_counts")),
     "stream_airport_upsert": (st.start_airport_upsert, st.STREAM_AIRPORT_UPSERT_SQL,
                               lambda sp, t: stored_table(sp, t, "airports_table").drop("loaded_at")),
@@ -176,3 +176,38 @@ def test_a_lenient_ingest_skips_unreadable_flags(spark, data_dir):
     st.start_silver_ingest(raw, f"{run}/t", f"{run}/c", strict=False).awaitTermination()
     found = st.read_batches(spark, f"{run}/t/silver_flights")
     assert 0 < found.count() < 50 and found.filter("dep_delay > 0").isEmpty()
+
+
+def test_a_grown_folder_is_continued_and_a_changed_one_is_read_anew(spark, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/flight_rows.parquet")
+    middle = rows.agg(F.percentile_approx(F.unix_date(F.col("loaded_at").cast("date")), 0.5)).first()[0]
+    early = F.unix_date(F.col("loaded_at").cast("date")) <= middle
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = f"{root}/flight_rows.parquet"
+    runners = {st.run_stream_ingest_silver: st.STREAM_INGEST_SILVER_SQL,
+               st.run_stream_departure_counts: st.STREAM_DEPARTURE_COUNTS_SQL,
+               st.run_stream_route_counts: st.STREAM_ROUTE_COUNTS_SQL,
+               st.run_stream_airport_upsert: st.STREAM_AIRPORT_UPSERT_SQL,
+               st.run_stream_daily_late_share: st.STREAM_DAILY_LATE_SHARE_SQL,
+               st.run_stream_load_audit: st.STREAM_LOAD_AUDIT_SQL}
+
+    def places():
+        return {st.locations(spark, run.__name__.removeprefix("run_"), landing) for run in runners}
+
+    def check():
+        for run, sql in runners.items():
+            assert_same(run(spark, root), sql, root, sources={"flight_rows": f"{landing}/*.parquet"})
+
+    rows.filter(early).repartition(2).write.parquet(landing)
+    check()
+    before = places()
+    rows.filter(~early).repartition(2).write.mode("append").parquet(landing)
+    check()
+    assert places() == before
+    _, target = st.locations(spark, "stream_ingest_silver", landing)
+    batches = {r.batch_id: r.n for r in spark.read.parquet(f"{target}/silver_flights").groupBy("batch_id").agg(
+        F.count("*").alias("n")).collect()}
+    assert len(batches) == 2 and min(batches.values()) > 0
+    rows.filter(early).repartition(3).write.mode("overwrite").parquet(landing)
+    check()
+    assert not places() & before
