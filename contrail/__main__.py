@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import sys
 
-from contrail.plans import checks, estimates, gold, incremental, jobs, learning, network, planning, reports, silver
+from contrail.plans import (checks, disruptions, estimates, gold, incremental, jobs, learning, network, planning, reports,
+                            revisions, silver)
 from contrail.streaming import flights as streams
 
-MODULES = [silver, gold, reports, planning, checks, jobs, incremental, network, estimates, learning, streams]
+MODULES = [silver, gold, reports, planning, disruptions, checks, jobs, incremental, revisions, network, estimates, learning, streams]
 
 
 def available() -> dict:

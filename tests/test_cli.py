@@ -12,7 +12,7 @@ def test_lists_reports(capsys):
     names = capsys.readouterr().out.split()
     assert {"top_airports", "silver_flights", "daily_refresh", "stream_load_audit"} <= set(names)
     assert set(names) == set(available())
-    assert "token" not in names and len(names) == 70
+    assert "token" not in names and len(names) == 73
 
 
 def test_writes_a_report(spark, data_dir):
