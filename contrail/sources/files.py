@@ -227,9 +227,12 @@ def stored_table(spark: SparkSession, target: str, name: str) -> DataFrame:
 
 
 def stored_parts(spark: SparkSession, target: str, name: str, schema: T.StructType | str) -> DataFrame:
-    """All published parts ``name-...`` of a table that each run adds one part to; empty before the first."""
+    """All published parts ``name-...`` of a table that each run adds one part to; empty before the first.
+
+    The full name of one part gives that part alone.
+    """
     paths = [table_path(target, f"{version}/{part}") for part, version in current_versions(spark, target).items()
-             if part.startswith(f"{name}-")]
+             if part == name or part.startswith(f"{name}-")]
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
