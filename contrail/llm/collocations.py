@@ -123,6 +123,20 @@ def grow(block: Block, length: int, frequent: Callable[[np.ndarray], np.ndarray]
     return at[:-1][np.diff(at) == 1]
 
 
+def count_phrases(block: Block, length: int, at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a phrase of each kind begins, and how often it occurs at the places ``at``.
+
+    Sorting by key brings equal phrases together, but their words tell them apart. Where different phrases
+    share a key, one phrase may come in several parts whose counts add up.
+    """
+    at = at[np.argsort(keys, kind="stable")]
+    changes = np.zeros(max(0, len(at) - 1), dtype=bool)
+    for k in range(length):
+        changes |= np.diff(block.numbers[at + k]) != 0
+    first = np.flatnonzero(np.concatenate(([True], changes))[:len(at)])
+    return at[first], np.diff(np.append(first, len(at)))
+
+
 def _counted(read: Callable, length: int, shorter: np.ndarray | None):
     """Keys of the phrases of ``length`` words that each block forms, with their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,8 +156,8 @@ def _kept(read: Callable, length: int, frequent: np.ndarray):
             at = whole_phrases(block.numbers, length)
             keys = phrase_keys(block, length, at)
             at, keys = (values[_may_be_frequent(frequent, keys)] for values in (at, keys))
-            _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            parts = [block.vocabulary.take(pa.array(block.numbers[at[first] + k] - 1)) for k in range(length)]
+            first, counts = count_phrases(block, length, at, keys)
+            parts = [block.vocabulary.take(pa.array(block.numbers[first + k] - 1)) for k in range(length)]
             phrases = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string())
 
             used = np.zeros(len(block.numbers), dtype=bool)

@@ -64,6 +64,19 @@ def test_growing_needs_both_parts_to_be_frequent():
     assert collocations.grow(block._replace(numbers=block.numbers[:0]), 3, lambda keys: keys > 0).tolist() == []
 
 
+def test_phrases_that_share_a_key_are_counted_apart():
+    numbers = np.array([1, 2, 3, 1, 2, 1, 2, 3, 3, 0])
+    block = collocations.Block("en", 9, None, np.array([11, 22, 33], dtype=np.uint64), numbers)
+    at = collocations.whole_phrases(numbers, 2)
+    expected = Counter((numbers[i], numbers[i + 1]) for i in at)
+    for keys in (np.zeros(len(at), dtype=np.uint64), collocations.phrase_keys(block, 2, at)):
+        found = Counter()
+        for first, n in zip(*collocations.count_phrases(block, 2, at, keys)):
+            found[numbers[first], numbers[first + 1]] += n
+        assert found == expected
+    assert [len(part) for part in collocations.count_phrases(block, 2, at[:0], keys[:0])] == [0, 0]
+
+
 def without_repeats(rows: list[tuple], least: int) -> list[tuple]:
     key = lambda line: line.strip(" \t\n\v\f\r").translate(LOWER)
     holders = defaultdict(set)
