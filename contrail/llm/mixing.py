@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from contrail.plans.tables import table_file
 from contrail.session import pin
 
-#: High bits of the seeded order that cut it into slices; only one slice per source is sorted.
-SLICE_BITS = 10
+#: High bits of the seeded order that cut it into slices. Sorted are the slices' sizes and one slice per source, so
+#: both stay small: a source of 10 billion documents has about 150,000 in a slice.
+SLICE_BITS = 16
 
 
 def word_count(text: Column) -> Column:
