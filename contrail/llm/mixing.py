@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from contrail.plans.tables import table_file
 from contrail.session import pin
 
-#: High bits of the seeded order that cut it into slices. Sorted are the slices' sizes and one slice per source, so
-#: both stay small: a source of 10 billion documents has about 150,000 in a slice.
-SLICE_BITS = 16
+#: High bits of the seeded order that cut it into slices, and those of them that cut it into groups of slices.
+SLICE_BITS, GROUP_BITS = 20, 10
 
 
 def word_count(text: Column) -> Column:
@@ -55,6 +54,12 @@ def _draw(seed: int, id_column: str, text_column: str) -> Column:
     return F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column))
 
 
+def _holding(parts: DataFrame, by: str) -> DataFrame:
+    """The part of each source in which the sizes, added up in the order of ``by``, pass ``room``, and the room left in it."""
+    before = F.sum("size").over(Window.partitionBy("source").orderBy(by)) - F.col("size")
+    return parts.withColumn("room", F.col("room") - before).filter("room >= 0 and room < size")
+
+
 def plan_mix(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), max_epochs: float = 3.0,
              seed: int = 0, id_column: str = "doc_id", source_column: str = "source",
              text_column: str = "text") -> DataFrame:
@@ -67,11 +72,11 @@ def plan_mix(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
     sized = pin(documents.select(F.col(source_column).cast("string").alias("source"),
                                  word_count(F.col(text_column)).alias("size"),
                                  _draw(seed, id_column, text_column).alias("draw"))
-                .withColumn("slice", F.shiftright("draw", 64 - SLICE_BITS)))
-    slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
+                .withColumns({"slice": F.shiftright("draw", 64 - SLICE_BITS), "group": F.shiftright("draw", 64 - GROUP_BITS)}))
+    groups = sized.groupBy("source", "group").agg(F.sum("size").alias("size"))
     # One row per source from here on.
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    sources = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")).withColumn(
+    sources = groups.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
         "weight", F.element_at(F.array(*map(F.lit, weights)), (F.pmod(place, F.lit(len(weights))) + 1).cast("int")))
     # Rounded first, so that a target just below a whole repetition is one.
     goal = F.round("target").cast("long")
@@ -79,19 +84,16 @@ def plan_mix(documents: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
         "whole", F.coalesce(F.floor(F.try_divide(goal, F.col("source_size"))), F.lit(0))).withColumn(
         "part", goal - F.col("whole") * F.col("source_size"))
 
+    # The place of the cut is narrowed down, so that no task sorts more than a group's slices or a slice's documents.
     same = F.col("s.source").eqNullSafe(F.col("t.source"))
-    slice_order = Window.partitionBy("source").orderBy("slice")
-    cut_slices = slices.withColumn("through", F.sum("slice_size").over(slice_order)).alias("s") \
-        .join(targets.alias("t"), same) \
-        .filter((F.col("part") < F.col("through")) & (F.col("part") >= F.col("through") - F.col("slice_size"))) \
-        .select("s.source", "slice", (F.col("part") - F.col("through") + F.col("slice_size")).alias("room"))
-    at_cut = sized.alias("s").join(cut_slices.alias("t"), same & (F.col("s.slice") == F.col("t.slice"))) \
-        .groupBy("s.source", "draw").agg(F.sum("size").alias("size"), F.count("*").alias("rows"),
-                                         F.first("room").alias("room")) \
-        .withColumn("through", F.sum("size").over(Window.partitionBy("source").orderBy("draw"))) \
-        .filter((F.col("room") < F.col("through")) & (F.col("room") >= F.col("through") - F.col("size"))) \
-        .select("source", F.col("draw").alias("cut"), F.floor(
-            (F.col("room") - F.col("through") + F.col("size")) / F.col("rows")).alias("cut_words"))
+    inside = lambda rows, found, part: rows.alias("s").join(
+        found.alias("t"), same & (F.col(f"s.{part}") == F.col(f"t.{part}"))).select("s.*", "room")
+    at_group = _holding(groups.alias("s").join(targets.alias("t"), same).select("s.*", F.col("part").alias("room")), "group")
+    at_slice = _holding(inside(sized, at_group, "group").groupBy("source", "slice").agg(
+        F.sum("size").alias("size"), F.first("room").alias("room")), "slice")
+    at_cut = _holding(inside(sized, at_slice, "slice").groupBy("source", "draw").agg(
+        F.sum("size").alias("size"), F.count("*").alias("rows"), F.first("room").alias("room")), "draw") \
+        .select("source", F.col("draw").alias("cut"), F.floor(F.col("room") / F.col("rows")).alias("cut_words"))
     return pin(targets.alias("s").join(at_cut.alias("t"), same, "left").select(
         F.col("s.source").alias("mix_source"), "source_size", "target", "whole", "cut", "cut_words"))
 
