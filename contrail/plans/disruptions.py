@@ -60,7 +60,8 @@ def missed_connections(raw: DataFrame) -> DataFrame:
         second = leaving.groupBy(*keys, "departure", "left").agg((F.count("*") * sign).alias("m")) \
             .withColumn("stretch", stretch(F.col("departure")))
         wait, both = F.col("departure") - F.col("arrival"), F.col("n") * F.col("m")
-        return first.join(second, [*keys, "stretch"]).filter(wait.between(SHORTEST_CONNECTION, LONGEST_CONNECTION)) \
+        # Either side has nearly as many rows as there are flights, which file sizes do not tell; so neither is broadcast.
+        return first.join(second.hint("merge"), [*keys, "stretch"]).filter(wait.between(SHORTEST_CONNECTION, LONGEST_CONNECTION)) \
             .groupBy("airport", "op_unique_carrier").agg(
                 F.sum(both).alias("connections"),
                 F.sum(F.when(F.col("left") < F.col("arrived") + SHORTEST_CONNECTION, both).otherwise(0)).alias("missed"))

@@ -85,3 +85,8 @@ def test_revisions_by_hand(spark):
         (None, 1, day(2), None, None), ("1", 1, day(2), day(4), None), ("1", 2, day(4), day(5), "dep_delay,taxi_in"),
         ("1", 3, day(5), day(6), "dep_delay,taxi_in"), ("1", 4, day(6), None, "cancelled")]
     assert sorted(r.version for r in stored[revisions.CURRENT_TABLE].collect()) == [1, 4]
+
+
+def test_connections_are_not_broadcast(spark, data_dir):
+    found = disruptions.run_missed_connections(spark, f"{data_dir}/sf0.001")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
