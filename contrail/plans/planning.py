@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.scalars import parse_date, to_int
+from contrail.operators.relational import with_position
 from contrail.plans import tables
 from contrail.plans.silver import completed_flights
 
 PERIOD_MINUTES = 60
+#: More than there are airports; the sum of two times, multiplied by it, fits 64 bits.
+STOPS = 1 << 30
 
 
 def airport_peak_takeoffs(raw: DataFrame) -> DataFrame:
@@ -46,17 +49,21 @@ def one_stop_connections(facts: DataFrame) -> DataFrame:
     A leg takes the least scheduled time of its flights; the time between the
     two flights is left out. Flights are reduced to one row per route first,
     so the join grows with the route network and not with the flights.
+
+    Total time and stop are compared as one number, with airports numbered in the order of
+    their codes. So each task keeps one number per pair of airports, instead of sorting all ways.
     """
     a, b = F.col("origin_airport_id"), F.col("dest_airport_id")
     legs = facts.filter((a != b) & (F.col("crs_elapsed_time") >= 0)) \
         .groupBy(a.alias("origin"), b.alias("dest")).agg(F.min("crs_elapsed_time").alias("minutes"))
     first = legs.select("origin", F.col("dest").alias("via"), F.col("minutes").cast("bigint").alias("first"))
-    second = legs.select(F.col("origin").alias("via"), "dest", F.col("minutes").alias("second"))
-    best = first.join(second, "via").filter(F.col("origin") != F.col("dest")).groupBy("origin", "dest").agg(
-        F.min(F.struct((F.col("first") + F.col("second")).alias("minutes"), "via")).alias("best"))
-    return best.join(legs, ["origin", "dest"], "left").select(
-        "origin", "dest", "best.via", F.col("best.minutes").alias("one_stop_minutes"),
-        F.col("minutes").alias("nonstop_minutes"))
+    stops = with_position(legs.select(F.col("origin").alias("via")).distinct(), [F.col("via")], "number")
+    second = legs.select(F.col("origin").alias("via"), "dest", F.col("minutes").alias("second")).join(stops, "via")
+    way = (F.col("first") + F.col("second")) * STOPS + F.col("number")
+    best = first.join(second, "via").filter(F.col("origin") != F.col("dest")).groupBy("origin", "dest").agg(F.min(way).alias("way"))
+    return best.withColumn("number", (F.col("way") % STOPS).cast("int")).join(stops, "number") \
+        .join(legs, ["origin", "dest"], "left").select(
+            "origin", "dest", "via", F.shiftright("way", 30).alias("one_stop_minutes"), F.col("minutes").alias("nonstop_minutes"))
 
 
 def run_airport_peak_takeoffs(spark: SparkSession, root: str) -> DataFrame:

@@ -61,3 +61,12 @@ def test_hours_between_landings_do_not_depend_on_the_time_zone(spark):
             assert {r.source_file: r.median_lag_hours for r in found} == {"a": None, "b": 24.0}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_ways_with_one_stop_are_not_sorted(spark):
+    # Flights made up for this test: of two equally fast stops, the smaller code counts.
+    legs = [("A", "C", 60), ("C", "B", 40), ("A", "É", 50), ("É", "B", 50), ("A", "B", 90), ("A", "D", 2**31 - 1), ("D", "F", 2**31 - 1)]
+    facts = spark.createDataFrame(legs, "origin_airport_id string, dest_airport_id string, crs_elapsed_time int")
+    found = planning.one_stop_connections(facts)
+    assert sorted(map(tuple, found.collect())) == [("A", "B", "C", 100, 90), ("A", "F", "D", 2**32 - 2, None)]
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
