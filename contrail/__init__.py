@@ -16,4 +16,4 @@ Layout:
 - ``contrail.streaming``  Structured Streaming versions of the ingest
 """
 
-__version__ = "0.2.0"
+__version__ = "0.2.1"

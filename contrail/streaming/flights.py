@@ -49,6 +49,8 @@ from contrail.sources.files import current_versions, full_refresh, stored_table
 DAILY_ALLOWANCE_DAYS = 4
 # Days after the midnight starting a flight date after which a landed row is late.
 LATE_LANDING_DAYS = 2
+# Rows that the daily late share has seen.
+_COUNTED = "fl_date date, digest binary, is_late boolean, landed timestamp_ntz"
 
 
 # --------------------------------------------------------------------------
@@ -245,29 +247,40 @@ def start_daily_late_share(raw: DataFrame, target: str, checkpoint: str, trigger
     ``allowed_disorder`` after the day's deadline; until then its counts are
     kept in ``target/open_days``. Rows may arrive out of landing order by
     ``allowed_disorder``, also between runs. ``read_daily_late_share`` reads the result.
+
+    Counted rows are known again by their SHA-256 digests, stored in ``target/counted_rows``, so no
+    executor holds earlier rows in memory.
     """
-    landed = raw.withColumn("landed_at", F.col("loaded_at").cast("timestamp")) \
-        .withWatermark("landed_at", allowed_disorder) \
-        .dropDuplicates([*RAW_COLUMNS, "source_file", "loaded_at", "landed_at"])
     deadline = F.to_timestamp_ntz(F.col("fl_date").cast("string")) + F.expr(f"INTERVAL {DAILY_ALLOWANCE_DAYS} DAYS")
     counts = (reads_as("cancelled", 0) & reads_as("diverted", 0) & F.col("dep_delay").isNotNull()
               & (F.col("loaded_at") < deadline))
-    rows = landed.withColumn("fl_date", parse_date("fl_date")).select(
-        "fl_date", "loaded_at", counts.alias("counts"), (to_int("dep_delay") > 0).alias("is_late"))
+    # JSON tells a null from an empty text; as text, the time keeps all its digits.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS, "source_file", F.col("loaded_at").cast("string").alias("loaded_at"))), 256))
+    rows = raw.withColumn("digest", digest).withColumn("fl_date", parse_date("fl_date")).select(
+        "fl_date", F.when(counts, F.col("digest")).alias("digest"), (counts & (to_int("dep_delay") > 0)).alias("is_late"), "loaded_at")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        spark, counted, clocks = batch.sparkSession, f"{target}/counted_rows", f"{target}/last_landed"
+        open_at = lambda last: F.lit(True) if last is None else \
+            deadline > F.lit(str(last)).cast("timestamp_ntz") - F.expr(f"INTERVAL {allowed_disorder}")
+        # Rows that do not count have no digest, so few of them are left.
+        _write_batch(batch.groupBy("fl_date", "digest", "is_late").agg(F.max("loaded_at").alias("landed")), counted, batch_id)
+        stored = spark.read.schema(_COUNTED).parquet(f"{counted}/batch_id={batch_id}")
+        new, last = stored.filter("digest is not null"), stored.agg(F.max("landed").alias("last"))
+        if batch_id > 0:
+            before = spark.read.schema(last.schema).parquet(f"{clocks}/batch_id={batch_id - 1}")
+            earlier = spark.read.schema(f"{_COUNTED}, batch_id int").parquet(counted).filter(F.col("batch_id") < batch_id)
+            new = new.filter(open_at(before.first()[0])).join(earlier, ["fl_date", "digest"], "left_anti")
+            last = last.union(before).agg(F.max("last").alias("last"))
+        _write_batch(last, clocks, batch_id)
+        last = spark.read.schema(last.schema).parquet(f"{clocks}/batch_id={batch_id}").first()[0]
+
         # At most one row per flight date from here on.
-        days = batch.groupBy("fl_date").agg(
-            F.count_if("counts").alias("flights"), F.count_if(F.col("counts") & F.col("is_late")).alias("late_flights"),
-            F.max("loaded_at").alias("last_landed")).persist()
-        clock = days.agg(F.max("last_landed") - F.expr(f"INTERVAL {allowed_disorder}")).first()[0]
-        is_open = F.lit(True) if clock is None else deadline > F.lit(str(clock)).cast("timestamp_ntz")
-        totals = _add_to_totals(days.filter("flights > 0").drop("last_landed"), f"{target}/open_days", batch_id,
-                                ["fl_date"]).persist()
-        _write_batch(totals.filter(~is_open), f"{target}/daily_late_share", batch_id)
-        _write_batch(totals.filter(is_open), f"{target}/open_days", batch_id)
+        days = new.groupBy("fl_date").agg(F.count("*").alias("flights"), F.count_if("is_late").alias("late_flights"))
+        totals = _add_to_totals(days, f"{target}/open_days", batch_id, ["fl_date"]).persist()
+        _write_batch(totals.filter(~open_at(last)), f"{target}/daily_late_share", batch_id)
+        _write_batch(totals.filter(open_at(last)), f"{target}/open_days", batch_id)
         totals.unpersist()
-        days.unpersist()
     return _start(rows, checkpoint, "append", sink, trigger)
 
 

@@ -211,3 +211,17 @@ def test_a_grown_folder_is_continued_and_a_changed_one_is_read_anew(spark, data_
     rows.filter(early).repartition(3).write.mode("overwrite").parquet(landing)
     check()
     assert not places() & before
+
+
+def test_daily_share_keeps_no_rows_in_memory_between_batches(spark, landing):
+    work, folder = landing
+    _feed(work, folder, PARTS)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.read.parquet(folder)
+    for _ in range(2):  # the second delivery repeats the first
+        rows.coalesce(1).write.mode("append").parquet(f"{run}/landing")
+        query = st.start_daily_late_share(st.raw_stream(spark, f"{run}/landing"), f"{run}/t", f"{run}/c", allowed_disorder="500 days")
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    found = st.read_daily_late_share(spark, f"{run}/t", at_end=True)
+    assert_same(found, st.STREAM_DAILY_LATE_SHARE_SQL, folder, sources={"flight_rows": f"{folder}/*.parquet"})
