@@ -195,3 +195,9 @@ def test_csv_fields_with_line_breaks(spark):
     csv_write(df, out, num_files=1)
     back = csv_scan(spark, out, multi_line=True).select("a", "b")
     assert sorted(map(tuple, back.collect())) == sorted(values)
+
+
+def test_csv_files_are_limited_without_a_shuffle(spark, tmp_path):
+    csv_write(spark.range(0, 100, 1, 2), f"{tmp_path}/csv", rows_per_file=20)
+    files = csv_scan(spark, f"{tmp_path}/csv").groupBy("_metadata.file_path").count().collect()
+    assert sorted(row["count"] for row in files) == [10, 10, 20, 20, 20, 20]
