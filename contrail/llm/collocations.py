@@ -45,8 +45,11 @@ PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 SEPARATORS = PIECE_ENDS.copy()
 SEPARATORS[[0x20, 0x09]] = True
 
-#: ``total`` is the number of all words that the row's texts had; ``phrases`` are those of this step, with counts.
+#: A row holds either the words of some texts, which had ``total`` words at first, or a few of the phrases in them, with
+#: counts. Spark reads thousands of rows at once, so rows of phrases are small, and none are read with the words.
 _RELATION = "lang string, total long, vocabulary array<string>, words array<int>, phrases array<struct<phrase: string, n: long>>"
+#: Most phrases in a row.
+ROW_PHRASES = 256
 
 
 class Block(NamedTuple):
@@ -150,6 +153,7 @@ def _counted(read: Callable, length: int, shorter: np.ndarray | None):
 def _kept(read: Callable, length: int, frequent: np.ndarray):
     """The next relation: the words of phrases that may be frequent, and those phrases."""
     one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    names = ["lang", "total", "vocabulary", "words", "phrases"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read(batches):
@@ -159,6 +163,8 @@ def _kept(read: Callable, length: int, frequent: np.ndarray):
             first, counts = count_phrases(block, length, at, keys)
             parts = [block.vocabulary.take(pa.array(block.numbers[first + k] - 1)) for k in range(length)]
             phrases = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string())
+            rows = np.append(np.arange(0, len(phrases), ROW_PHRASES), len(phrases)).astype(np.int32)
+            counted = pa.ListArray.from_arrays(pa.array(rows), pa.StructArray.from_arrays([phrases, pa.array(counts)], ["phrase", "n"]))
 
             used = np.zeros(len(block.numbers), dtype=bool)
             for k in range(length):
@@ -169,9 +175,9 @@ def _kept(read: Callable, length: int, frequent: np.ndarray):
             left[left > 0] = own + 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block.lang]), pa.array([block.total]), one(block.vocabulary.take(pa.array(kinds - 1)).cast(pa.string())),
-                 one(pa.array(left.astype(np.int32))),
-                 one(pa.StructArray.from_arrays([phrases, pa.array(counts)], ["phrase", "n"]))],
-                ["lang", "total", "vocabulary", "words", "phrases"])
+                 one(pa.array(left.astype(np.int32))), pa.nulls(1, counted.type)], names)
+            none = [pa.nulls(len(counted), kind) for kind in (pa.int64(), pa.list_(pa.string()), pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([pa.repeat(block.lang, len(counted)), *none, counted], names)
     return run
 
 
@@ -183,7 +189,7 @@ def frequent_phrases(documents: DataFrame, longest: int = 5, least: int = 100, t
     """
     rows = documents.filter(F.col(text_column).isNotNull()).select(
         F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
-    read, table, found = _from_texts, None, []
+    read, table, found, stored = _from_texts, None, [], None
     for length in range(1, longest + 1):
         counts = rows.mapInArrow(_counted(read, length, table), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
         table = bit_table(counts.filter(F.col("n") >= least).select("key"), KEY_BITS - TABLE_BITS)
@@ -191,11 +197,12 @@ def frequent_phrases(documents: DataFrame, longest: int = 5, least: int = 100, t
         phrases = longer.select("lang", F.inline("phrases")).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
         found.append(pin(phrases.filter(F.col("n") >= least).withColumn("size", F.lit(length))))
         if length == 1:
-            totals = pin(longer.groupBy("lang").agg(F.sum("total").alias("n")))
+            totals = pin(longer.filter("words is not null").groupBy("lang").agg(F.sum("total").alias("n")))
         else:
-            unpin(rows)
-        rows, read = longer, _from_relation
-    unpin(rows)
+            unpin(stored)
+        stored, read = longer, _from_relation
+        rows = stored.filter("words is not null").select("lang", "total", "vocabulary", "words")
+    unpin(stored)
     return reduce(DataFrame.unionByName, found), totals
 
 

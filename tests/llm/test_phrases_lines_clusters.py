@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,3 +161,13 @@ def test_empty_tables_give_empty_results(spark, no_documents):
     assert line_dedup.drop_repeated_lines(no_documents).count() == 0
     vectors = no_documents.select("doc_id", F.array(F.lit(1.0)).alias("v"))
     assert clustering.cluster_vectors(vectors, dimensions=1, id_column="doc_id", vector_column="v").count() == 0
+
+
+def test_stored_phrases_have_small_rows_of_their_own(monkeypatch):
+    monkeypatch.setattr(collocations, "ROW_PHRASES", 1)
+    block = collocations.Block("en", 4, pa.array(["a", "b"], pa.large_string()), np.array([11, 22], dtype=np.uint64), np.array([1, 2, 1, 2]))
+    everything = np.full(1 << (collocations.TABLE_BITS - 3), 255, dtype=np.uint8)
+    texts, phrases = collocations._kept(lambda _: [block], 1, everything)(iter(()))
+    assert texts["words"].to_pylist() == [[1, 2, 1, 2]]
+    assert texts["phrases"].to_pylist() == [None] and phrases["words"].to_pylist() == [None, None]
+    assert sorted(row[0]["phrase"] for row in phrases["phrases"].to_pylist()) == ["a", "b"]
