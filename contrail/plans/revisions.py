@@ -23,6 +23,18 @@ HISTORY = ["version", "valid_from", "valid_to", "changed"]
 
 VERSIONS_TABLE = "flight_versions"
 CURRENT_TABLE = "current_flights"
+#: A flight with more than this part of all rows is too much for one task.
+OFTEN = 1000
+
+
+def _repeated_often(raw: DataFrame) -> list[int]:
+    """Hashes of the flights that hold more than a thousandth of all rows each, and perhaps of a few others.
+
+    Each task keeps a sketch of fixed size, so nothing is shuffled; flights are compared in full later.
+    """
+    found = raw.select(F.xxhash64(*IDENTITY).alias("flight")).agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k(flight, {OFTEN}, {10 * OFTEN})").alias("top")).first()
+    return [flight["item"] for flight in found["top"] or [] if flight["count"] * OFTEN > found["rows"]]
 
 
 def flight_versions(raw: DataFrame) -> DataFrame:
@@ -33,10 +45,16 @@ def flight_versions(raw: DataFrame) -> DataFrame:
     state counts (compared column by column, null least). ``valid_to`` is null for the current version,
     and ``changed`` for the first. Nulls are equal to each other, in the identifying columns as well.
 
-    Deliveries that landed together are reduced inside every task first, so a flight that is repeated
-    very often reaches the window as one row per landing.
+    Rows are shuffled once, by flight. Only those of flights that are repeated very often are reduced inside
+    every task before, so such a flight reaches the window as one row per landing and task.
     """
-    landings = raw.groupBy(*IDENTITY, "loaded_at").agg(F.max(F.struct(*STATE)).alias("state"))
+    landed = raw.select(*IDENTITY, "loaded_at", F.struct(*STATE).alias("state"))
+    latest = lambda rows: rows.groupBy(*IDENTITY, "loaded_at").agg(F.max("state").alias("state"))
+    often = _repeated_often(raw)
+    if often:
+        repeated = F.xxhash64(*IDENTITY).isin(often)
+        landed = landed.filter(~repeated).unionByName(latest(landed.filter(repeated)))
+    landings = latest(landed.repartition(*IDENTITY))
     in_order = Window.partitionBy(*IDENTITY).orderBy("loaded_at")
     before = landings.withColumns({"before": F.lag("state").over(in_order), "version": F.row_number().over(in_order)})
     begins = before.filter((F.col("version") == 1) | ~F.col("state").eqNullSafe(F.col("before")))

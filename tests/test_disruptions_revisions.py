@@ -90,3 +90,19 @@ def test_revisions_by_hand(spark):
 def test_connections_are_not_broadcast(spark, data_dir):
     found = disruptions.run_missed_connections(spark, f"{data_dir}/sf0.001")
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_revisions_shuffle_rows_once(spark, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/flight_rows.parquet")
+    found = revisions.flight_versions(rows)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert revisions.flight_versions(rows.limit(0)).isEmpty()
+
+    # One flight lands again and again beside the others, every second time with another delay.
+    again = raw_frame(spark, [("C1", "1", "AAA", "BBB", "1", {})]).drop("loaded_at", "dep_delay").crossJoin(spark.range(40).select(
+        F.expr("timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(id div 4)").alias("loaded_at"),
+        F.when(F.col("id") % 8 < 4, "1").otherwise("2").alias("dep_delay")))
+    both = revisions.flight_versions(rows.unionByName(again, allowMissingColumns=True))
+    repeated = (F.col("origin") == "AAA") & (F.col("op_unique_carrier") == "C1")
+    assert [r.version for r in both.filter(repeated).orderBy("version").collect()] == list(range(1, 11))
+    assert sorted(map(str, both.filter(~repeated).collect())) == sorted(map(str, found.collect()))
